@@ -11,11 +11,12 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _KS_TERMS = 100
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def erfc(x: pd.Series) -> pd.Series:
     """Complementary error function, elementwise (null stays null)."""
     return x.map(lambda v: math.erfc(v) if v is not None and not math.isnan(v) else None)
