@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwise.functions.stats import chi2_tail, kolmogorov_tail, normal_two_sided
+from labelwise.session import ship_package
 
 KS_ALPHA = 0.05
 WASSERSTEIN_THRESHOLD = 0.1
@@ -100,6 +101,7 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
 
     Shares are over the union of values present on either side.
     """
+    ship_package(current.sparkSession)
     b = histogram(baseline, col).withColumnRenamed("cnt", "nb")
     c = histogram(current, col).withColumnRenamed("cnt", "nc")
     joint = b.join(c, "value", "full").na.fill(0, ["nb", "nc"])
@@ -242,6 +244,7 @@ def drift_by_group(baseline: DataFrame, current: DataFrame, group: str, col: str
     ``applyInPandas``.  The baseline histogram is collected once: its size is
     the number of distinct baseline values, checked against ``max_baseline_values``.
     """
+    ship_package(current.sparkSession)
     base = histogram(baseline, col).orderBy("value")
     size = base.count()
     if size > max_baseline_values:

@@ -8,8 +8,10 @@ checkpoint folder, so that written tables survive the loss of an executor.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -90,3 +92,29 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+_SHIPPED_CONF = "labelwise.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per context).
+
+    Jobs that run Python on executors (pandas UDFs, ``applyInPandas``) pickle
+    functions by reference to this package.  Clusters usually ship it with
+    ``--py-files``; when it is not importable there, a zip of the installed
+    package is added to the context here.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_CONF, "") == "true" or spark.conf.get(_SHIPPED_CONF, "") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="labelwise-pyfiles-"), "labelwise.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelwise.session import path_exists
+from labelwise.sources.logs import JSON_WRITE_OPTIONS
 
 
 def append_report(df: DataFrame, root: str, keys: dict[str, object]) -> int:
@@ -21,7 +22,8 @@ def append_report(df: DataFrame, root: str, keys: dict[str, object]) -> int:
     out = df
     for name, value in keys.items():
         out = out.withColumn(name, F.lit(value).cast("string"))
-    out.withColumn("_seq", F.lit(seq)).write.mode("append").partitionBy(*keys).json(root)
+    out.withColumn("_seq", F.lit(seq)).write.options(**JSON_WRITE_OPTIONS).mode("append") \
+        .partitionBy(*keys).json(root)
     return seq
 
 
