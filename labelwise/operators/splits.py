@@ -37,7 +37,7 @@ class SplitError(ValueError):
     """The data do not allow the requested split."""
 
 
-def test_size(n: int, test_fraction: float | str | Fraction) -> int:
+def holdout_size(n: int, test_fraction: float | str | Fraction) -> int:
     """``ceil(test_fraction * n)`` in exact arithmetic; a single row goes to train."""
     if n <= 1:
         return 0
@@ -49,7 +49,7 @@ def stratified_quotas(class_counts: dict, test_fraction=0.2) -> dict:
     """Train places per class by largest remainder; raises SplitError when impossible."""
     n = sum(class_counts.values())
     k = len(class_counts)
-    t = test_size(n, test_fraction)
+    t = holdout_size(n, test_fraction)
     train = n - t
     if any(c < 2 for c in class_counts.values()):
         raise SplitError("a class has a single row; a stratified split is impossible")
@@ -73,7 +73,7 @@ def stratified_possible(class_counts: dict, test_fraction=0.2) -> bool:
     frac = Fraction(str(test_fraction))
     return (all(c >= 2 for c in class_counts.values())
             and math.floor(frac * n) >= k
-            and n - test_size(n, test_fraction) >= k)
+            and n - holdout_size(n, test_fraction) >= k)
 
 
 def _class_counts(keyed: DataFrame) -> dict:
@@ -115,7 +115,7 @@ def assign_split(df: DataFrame, id_col: str, class_col: str | None = None, *,
         if class_col and strategy != "random":
             keyed = keyed.withColumn("_cls", F.lit(""))
         n = sum(counts.values())
-        quotas = {"": n - test_size(n, test_fraction)}
+        quotas = {"": n - holdout_size(n, test_fraction)}
     out = _split_by_quota(spark, keyed, id_col, quotas, split_col)
     return out.withColumn("strategy", F.lit(chosen))
 
