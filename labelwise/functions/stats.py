@@ -35,8 +35,8 @@ def kolmogorov_tail(lam: Column) -> Column:
     series = F.lit(2.0) * series
     theta = F.lit(0.0)
     for k in range(1, 30):
-        theta = theta + F.exp(F.lit(-((2 * k - 1) ** 2) * math.pi ** 2 / 8.0) / (lam * lam))
-    small = F.lit(1.0) - F.lit(math.sqrt(2 * math.pi)) / lam * theta
+        theta = theta + F.exp(F.try_divide(F.lit(-((2 * k - 1) ** 2) * math.pi ** 2 / 8.0), lam * lam))
+    small = F.lit(1.0) - F.try_divide(F.lit(math.sqrt(2 * math.pi)), lam) * theta
     value = (F.when(lam.isNull(), F.lit(None).cast("double"))
              .when(lam <= 0, F.lit(1.0))
              .when(lam < 1.0, small)

@@ -51,8 +51,8 @@ def joint_histogram(baseline: DataFrame, current: DataFrame, col: str = "value")
     upto = Window.partitionBy().orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (joint.withColumn("tot_b", F.sum("nb").over(everything))
             .withColumn("tot_c", F.sum("nc").over(everything))
-            .withColumn("cdf_b", F.sum("nb").over(upto) / F.col("tot_b"))
-            .withColumn("cdf_c", F.sum("nc").over(upto) / F.col("tot_c"))
+            .withColumn("cdf_b", F.try_divide(F.sum("nb").over(upto), F.col("tot_b")))
+            .withColumn("cdf_c", F.try_divide(F.sum("nc").over(upto), F.col("tot_c")))
             .withColumn("next_value", F.lead("value").over(Window.partitionBy().orderBy("value"))))
 
 
@@ -78,13 +78,13 @@ def wasserstein_test(baseline: DataFrame, current: DataFrame, col: str = "value"
     """One row: n_baseline, n_current, distance, normalized distance, drift."""
     joint = joint_histogram(baseline, current, col)
     step = F.coalesce(F.col("next_value") - F.col("value"), F.lit(0)).cast("double")
-    mean_b = F.sum(F.col("nb") * F.col("value")).over(Window.partitionBy()) / F.col("tot_b")
+    mean_b = F.try_divide(F.sum(F.col("nb") * F.col("value")).over(Window.partitionBy()), F.col("tot_b"))
     joint = joint.withColumn("mean_b", mean_b)
     out = joint.agg(
         F.max("tot_b").alias("n_b"), F.max("tot_c").alias("n_c"),
         F.sum(F.abs(F.col("cdf_b") - F.col("cdf_c")) * step).alias("dist"),
-        F.sqrt(F.sum(F.col("nb") * (F.col("value") - F.col("mean_b")) ** 2)
-               / F.max("tot_b")).alias("std"))
+        F.sqrt(F.try_divide(F.sum(F.col("nb") * (F.col("value") - F.col("mean_b")) ** 2),
+                            F.max("tot_b"))).alias("std"))
     n_b = F.coalesce(F.col("n_b"), F.lit(0)).cast("bigint")
     n_c = F.coalesce(F.col("n_c"), F.lit(0)).cast("bigint")
     valid = (n_b > 0) & (n_c > 0)
@@ -108,26 +108,27 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
     everything = Window.partitionBy()
     joint = (joint.withColumn("tb", F.sum("nb").over(everything))
              .withColumn("tc", F.sum("nc").over(everything))
-             .withColumn("pb", F.col("nb") / F.col("tb"))
-             .withColumn("pc", F.col("nc") / F.col("tc"))
+             .withColumn("pb", F.try_divide(F.col("nb"), F.col("tb")))
+             .withColumn("pc", F.try_divide(F.col("nc"), F.col("tc")))
              .withColumn("m", (F.col("pb") + F.col("pc")) / 2))
 
     def kl(p: str) -> Column:
-        return F.when(F.col(p) > 0, F.col(p) * F.log(F.col(p) / F.col("m"))).otherwise(F.lit(0.0))
+        return F.when(F.col(p) > 0, F.col(p) * F.log(F.try_divide(F.col(p), F.col("m")))).otherwise(F.lit(0.0))
 
     expected = F.col("tc") * F.col("pb")
     agg = joint.agg(
         F.max("tb").alias("n_b"), F.max("tc").alias("n_c"), F.count(F.lit(1)).alias("k"),
         F.count_if(F.col("pb") > 0).alias("k_b"),
-        F.sum(F.when(F.col("pb") > 0, (F.col("nc") - expected) ** 2 / expected)).alias("chi2"),
+        F.sum(F.when(F.col("pb") > 0, F.try_divide((F.col("nc") - expected) ** 2, expected))).alias("chi2"),
         F.sum(kl("pb")).alias("kl_b"), F.sum(kl("pc")).alias("kl_c"),
         # The z-test compares the share of one value (the smallest) on both sides.
         F.min_by("nb", "value").alias("z_xb"), F.min_by("nc", "value").alias("z_xc"))
     row = agg
     n_b, n_c = F.col("n_b").cast("double"), F.col("n_c").cast("double")
-    pooled = (F.col("z_xb") + F.col("z_xc")) / (n_b + n_c)
-    se = F.sqrt(pooled * (1 - pooled) * (1 / n_b + 1 / n_c))
-    z = F.when(se > 0, (F.col("z_xb") / n_b - F.col("z_xc") / n_c) / se).otherwise(F.lit(0.0))
+    pooled = F.try_divide(F.col("z_xb") + F.col("z_xc"), n_b + n_c)
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), n_b) + F.try_divide(F.lit(1.0), n_c)))
+    diff = F.try_divide(F.col("z_xb"), n_b) - F.try_divide(F.col("z_xc"), n_c)
+    z = F.when(se > 0, F.try_divide(diff, se)).otherwise(F.lit(0.0))
     js = F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.col("kl_b") + 0.5 * F.col("kl_c")))
     small = F.col("n_b") <= SMALL_BASELINE_ROWS
     test = (F.when(~small, F.lit("jensenshannon"))
