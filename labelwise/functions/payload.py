@@ -58,15 +58,18 @@ def as_text(value: Column) -> Column:
     return F.when(is_string(value), F.try_variant_get(value, "$", "string")).otherwise(F.to_json(value))
 
 
-def decode_data(node: Column) -> Column:
-    """A capture node's payload: its ``data`` decoded, never null.
+def decode_payload(data: Column, encoding: Column) -> Column:
+    """A capture node's payload from its ``data`` string and ``encoding``; never null.
 
     ``encoding`` equal to 'base64' in any case means base64-decode and replace
     invalid UTF-8 with U+FFFD; invalid base64, missing or non-string data gives
     ''.  Other or missing encodings pass the data through.
     """
-    data = string_field(node, "$.data")
-    encoding = string_field(node, "$.encoding")
     decoded = F.make_valid_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
     value = F.when(F.upper(encoding) == F.lit("BASE64"), decoded).otherwise(data)
     return F.coalesce(value, F.lit(""))
+
+
+def decode_data(node: Column) -> Column:
+    """``decode_payload`` of a node's string ``data`` and ``encoding`` fields."""
+    return decode_payload(string_field(node, "$.data"), string_field(node, "$.encoding"))

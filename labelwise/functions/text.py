@@ -19,13 +19,22 @@ WHITESPACE_CHARS = (
 # underscores, taken from the lower-cased text.
 TOKEN_PATTERN = "[\\p{L}\\p{N}_]{2,}"
 
-_STRIP_PATTERN = f"\\A[{WHITESPACE_CHARS}]+|[{WHITESPACE_CHARS}]+\\z"
 _NON_BLANK_PATTERN = f"[^{WHITESPACE_CHARS}]"
 
+# The same characters spelled out one by one, for character-set trimming.
+WHITESPACE_SET = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def strip_unicode(col: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (null stays null)."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode whitespace (null stays null).
+
+    A character-set trim, linear in the blanks removed; no regular expression.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_SET))
 
 
 def has_visible_char(col: Column) -> Column:

@@ -5,7 +5,11 @@ response under ``captureData`` with an ``encoding`` per side (base64 or plain);
 an older writer puts ``endpointInput``/``endpointOutput`` and ``eventTime`` at
 the top level.  Blank, malformed and non-object lines are skipped.
 
-Every function here is a narrow projection: no shuffle, no Python.
+Parsing is a chain of projections in which every intermediate value (the
+stripped line, the parsed VARIANT, each node, each decoded payload) is its own
+column, computed once and referenced by name; Catalyst keeps projections
+apart rather than duplicating such expensive expressions.  No shuffle, no
+Python.
 """
 
 from __future__ import annotations
@@ -20,16 +24,49 @@ from labelwise.params import UNKNOWN_LABEL
 PARSED_COLUMNS = ["file_key", "line_no", "event_time", "text", "text_len", "pred_label"]
 
 
+def _parse_text(df: DataFrame, source: str, prefix: str) -> DataFrame:
+    """Adds ``<prefix>_s`` (the stripped text) and ``<prefix>_v`` (its JSON object, else null)."""
+    stripped = f"{prefix}_s"
+    df = df.withColumn(stripped, strip_unicode(F.col(source)))
+    s = F.col(stripped)
+    return df.withColumn(f"{prefix}_v", F.when(s.startswith("{") & s.endswith("}"), F.try_parse_json(s)))
+
+
 def _objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that are JSON objects, with the parsed value in ``_v``."""
-    return lines.withColumn("_v", P.parse_object(F.col(line_col))).where(F.col("_v").isNotNull())
+    parsed = _parse_text(lines, line_col, "_line")
+    return parsed.where(F.col("_line_v").isNotNull()).withColumnRenamed("_line_v", "_v").drop("_line_s")
+
+
+def _with_nodes(objects: DataFrame) -> DataFrame:
+    """Adds ``_in`` and ``_out``: the nested node when a non-empty object, else the
+    top-level node when an object, else null."""
+    v = F.col("_v")
+    df = objects.withColumns({
+        "_in_nested": P.field(v, "$.captureData.endpointInput"),
+        "_in_top": P.field(v, "$.endpointInput"),
+        "_out_nested": P.field(v, "$.captureData.endpointOutput"),
+        "_out_top": P.field(v, "$.endpointOutput"),
+    })
+
+    def pick(nested: str, top: str) -> Column:
+        return (F.when(P.is_nonempty_object(F.col(nested)), F.col(nested))
+                .when(P.is_object(F.col(top)), F.col(top)))
 
+    return df.withColumns({"_in": pick("_in_nested", "_in_top"),
+                           "_out": pick("_out_nested", "_out_top")})
 
-def _node(v: Column, side: str) -> Column:
-    """The nested node when it is a non-empty object, else the top-level one when an object."""
-    nested = P.field(v, f"$.captureData.{side}")
-    top = P.field(v, f"$.{side}")
-    return F.when(P.is_nonempty_object(nested), nested).when(P.is_object(top), top)
+
+def _with_payloads(df: DataFrame) -> DataFrame:
+    """Adds ``_req`` and ``_resp``: each node's data decoded (never null)."""
+    df = df.withColumns({
+        "_in_data": P.string_field(F.col("_in"), "$.data"),
+        "_in_enc": P.string_field(F.col("_in"), "$.encoding"),
+        "_out_data": P.string_field(F.col("_out"), "$.data"),
+        "_out_enc": P.string_field(F.col("_out"), "$.encoding"),
+    })
+    return df.withColumns({"_req": P.decode_payload(F.col("_in_data"), F.col("_in_enc")),
+                           "_resp": P.decode_payload(F.col("_out_data"), F.col("_out_enc"))})
 
 
 def event_time(v: Column) -> Column:
@@ -40,81 +77,97 @@ def event_time(v: Column) -> Column:
     return F.coalesce(*[F.nullif(c, F.lit("")) for c in candidates], F.lit(""))
 
 
-def request_text(request_payload: Column) -> Column:
-    """Ticket text of a request payload.
+def with_request_text(df: DataFrame, payload: str, out: str = "text") -> DataFrame:
+    """Adds the ticket text of a request payload column.
 
     The first ``inputs`` element of a JSON object (strings as is, other values as
     JSON text); otherwise the payload stripped of Unicode whitespace.
     """
-    first = P.first_element(P.parse_object(request_payload), "$.inputs")
-    return F.coalesce(P.as_text(first), strip_unicode(request_payload))
+    df = _parse_text(df, payload, "_rq")
+    df = df.withColumn("_rq_first", P.first_element(F.col("_rq_v"), "$.inputs"))
+    return df.withColumn(out, F.coalesce(P.as_text(F.col("_rq_first")), F.col("_rq_s"))).drop(
+        "_rq_s", "_rq_v", "_rq_first")
 
 
-def predicted_label(response_payload: Column, unknown: str = UNKNOWN_LABEL) -> Column:
-    """Predicted label of a response payload.
+def with_predicted_label(df: DataFrame, payload: str, out: str = "pred_label",
+                         unknown: str = UNKNOWN_LABEL) -> DataFrame:
+    """Adds the predicted label of a response payload column.
 
     The first ``predictions`` element of a JSON object; else the stripped payload,
     even when it is JSON; else, when that is empty, ``unknown``.
     """
-    first = P.first_element(P.parse_object(response_payload), "$.predictions")
-    stripped = strip_unicode(response_payload)
-    return F.coalesce(P.as_text(first), F.nullif(stripped, F.lit("")), F.lit(unknown))
+    df = _parse_text(df, payload, "_rp")
+    df = df.withColumn("_rp_first", P.first_element(F.col("_rp_v"), "$.predictions"))
+    label = F.coalesce(P.as_text(F.col("_rp_first")), F.nullif(F.col("_rp_s"), F.lit("")), F.lit(unknown))
+    return df.withColumn(out, label).drop("_rp_s", "_rp_v", "_rp_first")
+
 
+def with_response_label(df: DataFrame, payload: str, out: str = "label") -> DataFrame:
+    """Adds the label of a response: predictions[0], else string ``category``, else string
+    ``prediction``; null when there is none."""
+    df = _parse_text(df, payload, "_rl")
+    obj = F.col("_rl_v")
+    label = F.coalesce(P.as_text(P.first_element(obj, "$.predictions")),
+                       P.string_field(obj, "$.category"), P.string_field(obj, "$.prediction"))
+    return df.withColumn(out, label).drop("_rl_s", "_rl_v")
 
-def response_label(response_payload: Column) -> Column:
-    """Label of a response: predictions[0], else string ``category``, else string ``prediction``."""
-    obj = P.parse_object(response_payload)
+
+def request_text(payload: Column) -> Column:
+    """Column form of the request-text rule, for single expressions."""
+    first = P.first_element(P.parse_object(payload), "$.inputs")
+    return F.coalesce(P.as_text(first), strip_unicode(payload))
+
+
+def predicted_label(payload: Column, unknown: str = UNKNOWN_LABEL) -> Column:
+    """Column form of the predicted-label rule, for single expressions."""
+    first = P.first_element(P.parse_object(payload), "$.predictions")
+    return F.coalesce(P.as_text(first), F.nullif(strip_unicode(payload), F.lit("")), F.lit(unknown))
+
+
+def response_label(payload: Column) -> Column:
+    """Column form of the response-label rule, for single expressions."""
+    obj = P.parse_object(payload)
     return F.coalesce(P.as_text(P.first_element(obj, "$.predictions")),
-                      P.string_field(obj, "$.category"),
-                      P.string_field(obj, "$.prediction"))
+                      P.string_field(obj, "$.category"), P.string_field(obj, "$.prediction"))
 
 
 def decode_capture(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """file_key, line_no and the decoded request and response payloads of each kept line."""
-    v = F.col("_v")
-    return _objects(lines, line_col).select(
-        "file_key", "line_no",
-        P.decode_data(_node(v, "endpointInput")).alias("request_payload"),
-        P.decode_data(_node(v, "endpointOutput")).alias("response_payload"))
+    df = _with_payloads(_with_nodes(_objects(lines, line_col)))
+    return df.select("file_key", "line_no", F.col("_req").alias("request_payload"),
+                     F.col("_resp").alias("response_payload"))
 
 
 def parse_capture(lines: DataFrame, unknown: str = UNKNOWN_LABEL, line_col: str = "line") -> DataFrame:
     """Event time, request text, its length and the predicted label of each kept line."""
-    v = F.col("_v")
-    decoded = _objects(lines, line_col).select(
-        "file_key", "line_no", event_time(v).alias("event_time"),
-        P.decode_data(_node(v, "endpointInput")).alias("_req"),
-        P.decode_data(_node(v, "endpointOutput")).alias("_resp"))
-    return (decoded.withColumn("text", request_text(F.col("_req")))
-            .select("file_key", "line_no", "event_time", "text",
-                    code_points(F.col("text")).alias("text_len"),
-                    predicted_label(F.col("_resp"), unknown).alias("pred_label")))
+    df = _with_payloads(_with_nodes(_objects(lines, line_col)))
+    df = df.withColumn("event_time", event_time(F.col("_v")))
+    df = with_predicted_label(with_request_text(df, "_req"), "_resp", unknown=unknown)
+    return df.select("file_key", "line_no", "event_time", "text",
+                     code_points(F.col("text")).alias("text_len"), "pred_label")
 
 
 def parse_capture_legacy(lines: DataFrame, unknown: str = UNKNOWN_LABEL,
                          line_col: str = "line") -> DataFrame:
     """The older reader: top-level fields only, no decoding, plain text left unstripped."""
     v = F.col("_v")
-
-    def data(side: str) -> Column:
-        return F.coalesce(P.as_text(P.field(v, f"$.{side}.data")), F.lit(""))
-
-    objects = _objects(lines, line_col).select(
-        "file_key", "line_no",
-        F.coalesce(P.string_field(v, "$.eventTime"), F.lit("")).alias("event_time"),
-        data("endpointInput").alias("_in"), data("endpointOutput").alias("_out"))
-    in_obj = P.parse_object(F.col("_in"))
-    out_obj = P.parse_object(F.col("_out"))
-    text = (F.when(in_obj.isNotNull(),
-                   F.coalesce(P.as_text(P.first_element(in_obj, "$.inputs")), strip_unicode(F.col("_in"))))
-            .otherwise(F.col("_in")))
-    out_stripped = strip_unicode(F.col("_out"))
-    label = (F.when(out_obj.isNotNull(),
-                    F.coalesce(P.as_text(P.first_element(out_obj, "$.predictions")), F.lit(unknown)))
-             .otherwise(F.coalesce(F.nullif(out_stripped, F.lit("")), F.lit(unknown))))
-    return (objects.withColumn("text", text)
-            .select("file_key", "line_no", "event_time", "text",
-                    code_points(F.col("text")).alias("text_len"), label.alias("pred_label")))
+    df = _objects(lines, line_col).withColumns({
+        "event_time": F.coalesce(P.string_field(v, "$.eventTime"), F.lit("")),
+        "_in_raw": P.field(v, "$.endpointInput.data"),
+        "_out_raw": P.field(v, "$.endpointOutput.data"),
+    })
+    df = df.withColumns({"_in": F.coalesce(P.as_text(F.col("_in_raw")), F.lit("")),
+                         "_out": F.coalesce(P.as_text(F.col("_out_raw")), F.lit(""))})
+    df = _parse_text(_parse_text(df, "_in", "_li"), "_out", "_lo")
+    first_in = P.first_element(F.col("_li_v"), "$.inputs")
+    first_out = P.first_element(F.col("_lo_v"), "$.predictions")
+    text = F.when(F.col("_li_v").isNotNull(), F.coalesce(P.as_text(first_in), F.col("_li_s"))) \
+        .otherwise(F.col("_in"))
+    label = (F.when(F.col("_lo_v").isNotNull(), F.coalesce(P.as_text(first_out), F.lit(unknown)))
+             .otherwise(F.coalesce(F.nullif(F.col("_lo_s"), F.lit("")), F.lit(unknown))))
+    df = df.withColumns({"text": text, "pred_label": label})
+    return df.select("file_key", "line_no", "event_time", "text",
+                     code_points(F.col("text")).alias("text_len"), "pred_label")
 
 
 def recent_lines(lines: DataFrame, cutoff: Column, max_files: int | None = None) -> DataFrame:

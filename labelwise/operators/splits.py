@@ -76,9 +76,16 @@ def stratified_possible(class_counts: dict, test_fraction=0.2) -> bool:
             and n - holdout_size(n, test_fraction) >= k)
 
 
-def _class_counts(keyed: DataFrame) -> dict:
-    rows = keyed.groupBy("_cls").count().collect()
-    return {r["_cls"]: r["count"] for r in rows}
+def _bucket_counts(keyed: DataFrame) -> DataFrame:
+    """Rows per (class, rank bucket), checkpointed: one pass over the input serves
+    the class counts and the boundary search.  Its size is bounded by classes
+    times buckets, whatever the input size."""
+    return keyed.groupBy("_cls", "_bk").agg(F.count(F.lit(1)).alias("_m")).checkpoint()
+
+
+def _class_counts(buckets: DataFrame) -> dict:
+    rows = buckets.groupBy("_cls").agg(F.sum("_m").alias("n")).collect()
+    return {r["_cls"]: r["n"] for r in rows}
 
 
 def _keyed(df: DataFrame, id_col: str, class_col: str | None, seed) -> DataFrame:
@@ -102,7 +109,8 @@ def assign_split(df: DataFrame, id_col: str, class_col: str | None = None, *,
     spark = df.sparkSession
     checkpoint_root(spark)
     keyed = _keyed(df, id_col, class_col if strategy != "random" else None, seed)
-    counts = _class_counts(keyed)
+    buckets = _bucket_counts(keyed)
+    counts = _class_counts(buckets)
     if not counts:
         return df.withColumn(split_col, F.lit(None).cast("string")).withColumn(
             "strategy", F.lit(strategy)).limit(0)
@@ -114,20 +122,20 @@ def assign_split(df: DataFrame, id_col: str, class_col: str | None = None, *,
     else:
         if class_col and strategy != "random":
             keyed = keyed.withColumn("_cls", F.lit(""))
+            buckets = buckets.groupBy(F.lit("").alias("_cls"), "_bk").agg(F.sum("_m").alias("_m"))
         n = sum(counts.values())
         quotas = {"": n - holdout_size(n, test_fraction)}
-    out = _split_by_quota(spark, keyed, id_col, quotas, split_col)
+    out = _split_by_quota(spark, keyed, buckets, id_col, quotas, split_col)
     return out.withColumn("strategy", F.lit(chosen))
 
 
-def _split_by_quota(spark: SparkSession, keyed: DataFrame, id_col: str, quotas: dict,
-                    split_col: str) -> DataFrame:
+def _split_by_quota(spark: SparkSession, keyed: DataFrame, buckets: DataFrame, id_col: str,
+                    quotas: dict, split_col: str) -> DataFrame:
     original = [c for c in keyed.columns if c not in ("_cls", "_rk", "_bk")]
     quota_df = spark.createDataFrame([(c, int(q)) for c, q in quotas.items()],
                                      "_cls string, _q long")
 
-    # Counts per (class, bucket), then cumulative counts within each class.
-    buckets = keyed.groupBy("_cls", "_bk").agg(F.count(F.lit(1)).alias("_m"))
+    # Cumulative counts within each class over the (class, bucket) counts.
     cum = Window.partitionBy("_cls").orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
     buckets = (buckets.withColumn("_end", F.sum("_m").over(cum))
                .withColumn("_start", F.col("_end") - F.col("_m"))

@@ -108,6 +108,11 @@ def validate_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def rejected_correction_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Correction batches the ingest rejects, each once with its number of invalid rows."""
+    return validate_batches(read_table(spark, tables, "correction_batches"))[1]
+
+
 def ingest_corrections(batches: DataFrame, out_root: str) -> DataFrame:
     """Append accepted correction rows as JSON lines by ingest date; record rejected batches."""
     accepted, rejected = validate_batches(batches)

@@ -21,14 +21,14 @@ from labelwise.operators.joins import bounded_broadcast
 from labelwise.session import fresh_dir, use_utc
 from labelwise.sources.csv import read_csv, write_csv
 from labelwise.sources.reports import append_metrics, append_report, read_report
-from labelwise.tables import read_table
+from labelwise.tables import read_table, spread
 
 PARSED_SCHEMA = "event_time string, text string, text_len int, pred_label string"
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables, "capture_lines")
+    return spread(read_table(spark, tables, "capture_lines"))
 
 
 def cutoff_of(as_of: str, lookback_hours: int) -> dt.datetime:
@@ -44,23 +44,22 @@ def capture_decode(spark: SparkSession, tables: str) -> DataFrame:
 
 def capture_request_text(spark: SparkSession, tables: str) -> DataFrame:
     """Ticket text extracted from each decoded request payload."""
-    return capture_decode(spark, tables).select(
-        "file_key", "line_no", cap.request_text(F.col("request_payload")).alias("text"))
+    return cap.with_request_text(capture_decode(spark, tables), "request_payload").select(
+        "file_key", "line_no", "text")
 
 
 def capture_prediction(spark: SparkSession, tables: str,
                        unknown: str = params.UNKNOWN_LABEL) -> DataFrame:
     """Predicted label extracted from each decoded response payload."""
-    return capture_decode(spark, tables).select(
-        "file_key", "line_no", cap.predicted_label(F.col("response_payload"), unknown).alias("pred_label"))
+    return cap.with_predicted_label(capture_decode(spark, tables), "response_payload",
+                                    unknown=unknown).select("file_key", "line_no", "pred_label")
 
 
 def response_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Label of each response payload, with an error flag where there is none."""
-    label = cap.response_label(F.col("response_payload"))
-    return capture_decode(spark, tables).select(
-        "file_key", "line_no", label.alias("label"),
-        F.when(label.isNull(), F.lit("no label")).alias("error"))
+    labelled = cap.with_response_label(capture_decode(spark, tables), "response_payload")
+    return labelled.select("file_key", "line_no", "label",
+                           F.when(F.col("label").isNull(), F.lit("no label")).alias("error"))
 
 
 def capture_parse(spark: SparkSession, tables: str) -> DataFrame:

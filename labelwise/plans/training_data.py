@@ -150,6 +150,12 @@ def training_frame(spark: SparkSession, tables: str) -> DataFrame:
     return prepare_training_rows(train)[0]
 
 
+def training_rejected_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """How many train rows of the training set are left out of fitting for a null label."""
+    train = training_set(spark, tables).where(F.col("split") == "train")
+    return prepare_training_rows(train)[1]
+
+
 def class_balanced_weights(rows: DataFrame) -> DataFrame:
     """``n / (k * n_c)`` per row, so every class carries the same total weight."""
     totals = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("category").alias("k")).first()

@@ -12,3 +12,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     and filter what they need.
     """
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when it has fewer partitions than the cluster has cores.
+
+    CPU-heavy row work (JSON parsing, regular expressions) on a table stored as
+    a few large row groups would otherwise run on a few tasks.  Tables already
+    split across many files are returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -68,3 +68,25 @@ def test_prediction_log_round_trip(spark, tmp_root):
     back = scan_prediction_log(spark, f"{tmp_root}/log").first()
     assert back["log_date"] == "2024-04-01" and back["timestamp"].microsecond == 123456
     assert scan_prediction_log(spark, f"{tmp_root}/absent").count() == 0
+
+
+def test_capture_folder_scan_by_file_time(spark, tmp_root):
+    import datetime as dt
+    import os
+    import time
+
+    from labelwise.sources.captures import scan_capture_folder
+
+    os.makedirs(f"{tmp_root}/cap/day1")
+    for name, lines in [("old.jsonl", ["{}", "old"]), ("new.jsonl", ["{}", "", "not json"]),
+                        ("newer.jsonl", ["{}"]), ("skip.txt", ["{}"])]:
+        with open(f"{tmp_root}/cap/day1/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    now = time.time()
+    os.utime(f"{tmp_root}/cap/day1/old.jsonl", (now - 3 * 86400, now - 3 * 86400))
+    os.utime(f"{tmp_root}/cap/day1/newer.jsonl", (now + 60, now + 60))
+    cutoff = dt.datetime.fromtimestamp(now - 86400, tz=dt.timezone.utc)
+    rows = scan_capture_folder(spark, f"{tmp_root}/cap", cutoff).collect()
+    assert sorted(os.path.basename(r["file_key"]) for r in rows) == ["new.jsonl"] * 3 + ["newer.jsonl"]
+    capped = scan_capture_folder(spark, f"{tmp_root}/cap", cutoff, max_files=1).collect()
+    assert [os.path.basename(r["file_key"]) for r in capped] == ["newer.jsonl"]
