@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelwise.functions.stats import chi2_tail, kolmogorov_tail, normal_two_sided
+from labelwise.functions.stats import chi2_sf, chi2_tail, kolmogorov_tail, normal_two_sided
 from labelwise.session import ship_package
 
 KS_ALPHA = 0.05
@@ -216,14 +216,8 @@ def histogram_drift(base_values: np.ndarray, base_counts: np.ndarray,
         keep = pb > 0
         expected = n_c * pb[keep]
         chi2 = float((((fc[keep] - expected) ** 2) / expected).sum())
-        dof = int(keep.sum()) - 1
-        if dof == 1:
-            p = math.erfc(math.sqrt(chi2 / 2))
-        elif dof == 2:
-            p = math.exp(-chi2 / 2)
-        else:
-            return None
-        return bool(p < CATEGORICAL_ALPHA)
+        p = chi2_sf(chi2, int(keep.sum()) - 1)
+        return None if p is None else bool(p < CATEGORICAL_ALPHA)
     cb, cc = np.cumsum(fb) / n_b, np.cumsum(fc) / n_c
     if kind == "ks":
         d = float(np.max(np.abs(cb - cc)))

@@ -55,8 +55,8 @@ def with_training_weights(rows: DataFrame, preset: Preset) -> DataFrame:
 def train(rows: DataFrame, preset: Preset | str = "feedback") -> PipelineModel:
     """Fit features and classifier on training rows (text, category, optional sample_weight).
 
-    The weighted features are persisted for the iterations of L-BFGS and
-    released afterwards.
+    The weighted features are persisted, one partition per core, for the
+    iterations of L-BFGS and released afterwards.
     """
     preset = PRESETS[preset] if isinstance(preset, str) else preset
     weighted = with_training_weights(rows.select("text", "category", *(
@@ -70,7 +70,11 @@ def train(rows: DataFrame, preset: Preset | str = "feedback") -> PipelineModel:
                             rawPredictionCol="_raw", family="multinomial",
                             regParam=1.0 / (preset.C * total_weight), elasticNetParam=0.0,
                             standardization=False, maxIter=preset.max_iter, tol=1e-6)
-    prepared = indexer.transform(features.transform(weighted)).persist()
+    # One partition per core: each L-BFGS iteration is one pass over the
+    # persisted features, and its fixed cost grows with the task count.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    prepared = indexer.transform(features.transform(weighted)).select(
+        "features", "_label", "_w").repartition(cores).persist()
     try:
         classifier = lr.fit(prepared)
     finally:

@@ -98,17 +98,23 @@ def _keyed(df: DataFrame, id_col: str, class_col: str | None, seed) -> DataFrame
 
 def assign_split(df: DataFrame, id_col: str, class_col: str | None = None, *,
                  strategy: str = "stratified", seed=42, test_fraction=0.2,
-                 split_col: str = "split") -> DataFrame:
+                 split_col: str = "split", materialize: bool = False) -> DataFrame:
     """Add ``split_col`` ('train' or 'test') to every row of ``df``.
 
     ``strategy`` is 'stratified' (class proportions kept; raises SplitError when
     the data do not allow it), 'random' (class ignored) or 'adaptive'
     (stratified when possible, else random).  The chosen strategy is returned in
     a ``strategy`` column.  Class counts are the one bounded result collected.
+
+    The input is read by three passes (bucket counts, boundary ranking, final
+    assignment).  With ``materialize`` it is checkpointed once first, which pays
+    off when ``df`` comes out of joins or aggregations.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     keyed = _keyed(df, id_col, class_col if strategy != "random" else None, seed)
+    if materialize:
+        keyed = keyed.checkpoint()
     buckets = _bucket_counts(keyed)
     counts = _class_counts(buckets)
     if not counts:

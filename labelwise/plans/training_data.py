@@ -84,7 +84,7 @@ def training_set(spark: SparkSession, tables: str, seed: int = params.SEED,
     feedback = feedback_clean(spark, tables).select(
         fb.feedback_row_id().alias("row_id"), *fb.TRAINING_COLUMNS)
     split_feedback = assign_split(feedback, "row_id", "category", strategy="adaptive",
-                                  seed=seed, test_fraction=test_fraction)
+                                  seed=seed, test_fraction=test_fraction, materialize=True)
     return golden.unionByName(split_feedback.select(*TRAINING_SET_COLUMNS))
 
 
@@ -261,7 +261,8 @@ def daily_refresh(spark: SparkSession, tables: str, snapshot_root: str | None =
     The split is written as a new version; an empty pool writes and returns nothing.
     """
     pool = refresh_pool(spark, tables, as_of, labels_from_predictions)
-    split = assign_split(pool, "row_id", "category", strategy="adaptive", seed=seed)
+    split = assign_split(pool, "row_id", "category", strategy="adaptive", seed=seed,
+                         materialize=True)
     out = split.select("split", "row_id", "text", "category")
     if out.isEmpty():
         return out

@@ -91,3 +91,17 @@ def test_per_group_verdicts_agree_with_single_tests(spark):
     for g in ("g1", "g2"):
         single = drift.ks_test(values(spark, base), cur.where(f"g = '{g}'").select("value")).first()
         assert per[g] == single["drift"]
+
+
+def test_chi_square_with_four_degrees_of_freedom(spark):
+    b = spark.createDataFrame([(v,) for v in [1] * 30 + [2] * 25 + [3] * 20 + [4] * 15 + [5] * 10], "value int")
+    c = spark.createDataFrame([(v,) for v in [1] * 10 + [2] * 15 + [3] * 20 + [4] * 25 + [5] * 30], "value int")
+    row = drift.categorical_test(b, c).first()
+    exp = [30, 25, 20, 15, 10]
+    obs = [10, 15, 20, 25, 30]
+    chi2 = sum((o - e) ** 2 / e for o, e in zip(obs, exp))
+    half = chi2 / 2
+    p = math.exp(-half) * (1 + half)
+    assert row["test"] == "chisquare" and abs(row["p_value"] - p) < 1e-12
+    summary = drift.drift_summary(b, c).first()
+    assert summary["total_tests"] == 1 and summary["failed_tests"] == 1 and summary["test"] == "chisquare"
