@@ -33,9 +33,17 @@ def _parse_text(df: DataFrame, source: str, prefix: str) -> DataFrame:
 
 
 def _objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines that are JSON objects, with the parsed value in ``_v``."""
+    """Lines that are JSON objects, with the parsed value in ``_v``.
+
+    Other lines are dropped by a generator (one row for an object, none
+    otherwise) rather than a filter: Catalyst would push a filter on the parsed
+    value down into the scan, parsing every line twice and on the scan's tasks
+    instead of the spread ones.
+    """
     parsed = _parse_text(lines, line_col, "_line")
-    return parsed.where(F.col("_line_v").isNotNull()).withColumnRenamed("_line_v", "_v").drop("_line_s")
+    keep = F.explode(F.when(F.col("_line_v").isNotNull(), F.array(F.lit(True))))
+    return (parsed.withColumn("_keep", keep).withColumnRenamed("_line_v", "_v")
+            .drop("_line_s", "_keep"))
 
 
 def _with_nodes(objects: DataFrame) -> DataFrame:
