@@ -30,6 +30,9 @@ class Preset:
     C: float
     max_iter: int
     weights: str  # 'none', 'sample' or 'balanced'
+    # Stop when the objective changes by less than this fraction between
+    # iterations; 1e-4 is the common default of L-BFGS logistic regression.
+    tol: float = 1e-4
 
 
 # The three training presets: terms, inverse regularization C, iterations, row weights.
@@ -69,7 +72,7 @@ def train(rows: DataFrame, preset: Preset | str = "feedback") -> PipelineModel:
                             predictionCol="_pred_index", probabilityCol="_probability",
                             rawPredictionCol="_raw", family="multinomial",
                             regParam=1.0 / (preset.C * total_weight), elasticNetParam=0.0,
-                            standardization=False, maxIter=preset.max_iter, tol=1e-6)
+                            standardization=False, maxIter=preset.max_iter, tol=preset.tol)
     # One partition per core: each L-BFGS iteration is one pass over the
     # persisted features, and its fixed cost grows with the task count.
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -30,7 +30,7 @@ def test_fit_reaches_floor_unweighted_and_weighted(spark):
 
 def test_objective_matches_numpy(spark):
     rows = smoke_rows(spark)
-    preset = mdl.Preset("check", 100, 2.0, 500, "sample")
+    preset = mdl.Preset("check", 100, 2.0, 500, "sample", tol=1e-10)
     model = mdl.train(rows, preset)
     feats = model.stages[0].transform(rows).select(vector_to_array("features").alias("x"),
                                                   "category", "sample_weight").collect()
