@@ -1,6 +1,6 @@
 """Run one job over a warehouse folder and write its result as Parquet.
 
-    spark-submit --py-files labelwise.zip -m labelwise JOB --tables DIR --out DIR
+    spark-submit --py-files labelwise.zip labelwise/__main__.py JOB --tables DIR --out DIR
     python -m labelwise --list
 
 The session comes from the submit settings (master, memory, checkpoint folder);
