@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelwise.session import use_utc
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``.
 
     Parquet scans prune columns and push filters down, so callers simply select
-    and filter what they need.
+    and filter what they need.  The tables hold UTC instants, so the session
+    is pinned to UTC, which is how the jobs render and bucket times.
     """
+    use_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
