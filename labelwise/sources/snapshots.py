@@ -61,33 +61,33 @@ def write_snapshot(df: DataFrame, root: str, version: str, split_col: str = "spl
     return path
 
 
-def _pointers(spark: SparkSession, root: str) -> DataFrame:
+def _pointers(spark: SparkSession, root: str) -> list:
+    """All pointer commits, read once: two small rows per write of a version."""
     path = f"{root.rstrip('/')}/_pointers"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], _POINTER_SCHEMA)
-    return spark.read.schema(_POINTER_SCHEMA).json(path)
+        return []
+    return spark.read.schema(_POINTER_SCHEMA).json(path).collect()
 
 
-def _newest_target(pointers: DataFrame, name: str) -> str | None:
-    row = (pointers.where(F.col("name") == name)
-           .orderBy(F.col("seq").desc(), F.col("target").desc()).select("target").first())
-    return row["target"] if row else None
+def _newest_target(pointers: list, name: str) -> str | None:
+    rows = [r for r in pointers if r["name"] == name]
+    if not rows:
+        return None
+    return max(rows, key=lambda r: (r["seq"], r["target"]))["target"]
 
 
-def resolve_snapshot(spark: SparkSession, root: str, selector: str) -> str:
+def resolve_snapshot(spark: SparkSession, root: str, selector: str,
+                     pointers: list | None = None) -> str:
     """The version a selector names: an exact version, 'latest', or the greatest with a prefix."""
-    pointers = _pointers(spark, root)
+    pointers = _pointers(spark, root) if pointers is None else pointers
+    versions = {r["name"] for r in pointers if r["kind"] == "version"}
     if selector == LATEST:
         version = _newest_target(pointers, LATEST)
+    elif selector in versions:
+        version = selector
     else:
-        versions = pointers.where(F.col("kind") == "version")
-        exact = versions.where(F.col("name") == selector).limit(1).count()
-        if exact:
-            version = selector
-        else:
-            row = (versions.where(F.col("name").startswith(selector))
-                   .agg(F.max("name").alias("v")).first())
-            version = row["v"] if row else None
+        matching = [v for v in versions if v.startswith(selector)]
+        version = max(matching) if matching else None
     if not version:
         raise SnapshotNotFound(f"no snapshot version matches {selector!r} under {root}")
     return version
@@ -96,8 +96,9 @@ def resolve_snapshot(spark: SparkSession, root: str, selector: str) -> str:
 def read_snapshot(spark: SparkSession, root: str, selector: str = LATEST,
                   split_col: str = "split") -> DataFrame:
     """Rows of the selected version, with a ``version`` column holding its name."""
-    version = resolve_snapshot(spark, root, selector)
-    attempt = _newest_target(_pointers(spark, root), version)
+    pointers = _pointers(spark, root)
+    version = resolve_snapshot(spark, root, selector, pointers)
+    attempt = _newest_target(pointers, version)
     if attempt is None:
         raise SnapshotNotFound(f"version {version!r} has no committed data under {root}")
     df = spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{attempt}")
