@@ -90,3 +90,12 @@ def test_capture_folder_scan_by_file_time(spark, tmp_root):
     assert sorted(os.path.basename(r["file_key"]) for r in rows) == ["new.jsonl"] * 3 + ["newer.jsonl"]
     capped = scan_capture_folder(spark, f"{tmp_root}/cap", cutoff, max_files=1).collect()
     assert [os.path.basename(r["file_key"]) for r in capped] == ["newer.jsonl"]
+
+
+def test_command_line_lists_jobs():
+    import subprocess
+    import sys
+    out = subprocess.run([sys.executable, "-m", "labelwise", "--list"], capture_output=True, text=True,
+                         check=True).stdout
+    names = {line.split(":")[0] for line in out.splitlines()}
+    assert {"build_training_set", "monitor_report", "train_evaluate", "feedback_action"} <= names
