@@ -91,16 +91,22 @@ def quality_gate(spark: SparkSession, tables: str, floor: float = params.QUALITY
 
 
 def champion_challenger_decision(scored: DataFrame, champion: str, challenger: str,
-                                 margin: float = 0.0) -> DataFrame:
+                                 margin: float = 0.0,
+                                 stored_champion_f1: float | None = None) -> DataFrame:
     """Two rows: the champion and the challenger with macro F1 on the same rows and new stages.
 
     The challenger is promoted when the champion has no score or the challenger's
-    macro F1 is at least the champion's plus ``margin``; ties promote.
+    macro F1 is at least the champion's plus ``margin``; ties promote.  When the
+    champion cannot be rescored, ``stored_champion_f1`` (its score at
+    registration) stands in for it.
     """
     scores = scored_summary(scored.where(F.col("model_version").isin(champion, challenger)))
     roles = scored.sparkSession.createDataFrame(
         [(champion, "champion"), (challenger, "challenger")], "model_version string, role string")
     table = roles.join(scores.select("model_version", "f1_macro"), "model_version", "left")
+    if stored_champion_f1 is not None:
+        table = table.withColumn("f1_macro", F.when(
+            F.col("role") == "champion", F.lit(float(stored_champion_f1))).otherwise(F.col("f1_macro")))
     everything = Window.partitionBy()
     champ = F.max(F.when(F.col("role") == "champion", F.col("f1_macro"))).over(everything)
     chall = F.max(F.when(F.col("role") == "challenger", F.col("f1_macro"))).over(everything)

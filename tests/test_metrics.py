@@ -31,3 +31,27 @@ def test_slices_omit_empty(spark):
     slices = {r["slice"]: r for r in M.slice_summary(scored(spark), ["model_version"]).collect()}
     assert set(slices) == {"overall", "golden"}
     assert slices["overall"]["rows"] == 6
+
+
+def test_champion_challenger_rules(spark):
+    from labelwise.plans.evaluation import champion_challenger_decision
+    rows = [("5", t, p) for t, p in zip("aabb", "abab")] + [("6", t, p) for t, p in zip("aabb", "abab")]
+    df = spark.createDataFrame(rows, "model_version string, category string, prediction string")
+    tie = {r["role"]: r["new_stage"] for r in champion_challenger_decision(df, "5", "6").collect()}
+    assert tie == {"champion": "Archived", "challenger": "Production"}
+    margin = {r["role"]: r["new_stage"] for r in champion_challenger_decision(df, "5", "6", 0.01).collect()}
+    assert margin == {"champion": "Production", "challenger": "Staging"}
+    unscored = {r["role"]: r["new_stage"] for r in champion_challenger_decision(df, "9", "6").collect()}
+    assert unscored == {"champion": "Archived", "challenger": "Production"}
+    stored = {r["role"]: (r["f1_macro"], r["new_stage"])
+              for r in champion_challenger_decision(df, "5", "6", stored_champion_f1=0.9).collect()}
+    assert stored["champion"] == (0.9, "Production") and stored["challenger"][1] == "Staging"
+
+
+def test_gate_honours_zero_and_exact_floor(spark):
+    from labelwise.plans.evaluation import gate
+    df = spark.createDataFrame([("a", 0.5, 0.8), ("b", 0.5, 0.0)],
+                               "model_version string, accuracy double, f1_weighted double")
+    got = {r["model_version"]: r["decision"] for r in gate(df, 0.8).collect()}
+    assert got == {"a": "Staging", "b": "not_registered"}
+    assert {r["decision"] for r in gate(df, 0.0).collect()} == {"Staging"}
