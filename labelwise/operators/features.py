@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
@@ -85,5 +85,4 @@ def fit_tfidf(rows: DataFrame, max_features: int, text_col: str = "text") -> tup
     ordered = vocab.orderBy("rank").select("term", "df").collect()
     terms = [r["term"] for r in ordered]
     idf = [smoothed_idf(n, r["df"]) for r in ordered]
-    model = Pipeline(stages=tfidf_stages(terms, idf, text_col)).fit(rows.limit(0))
-    return model, vocab, n
+    return PipelineModel(stages=tfidf_stages(terms, idf, text_col)), vocab, n
