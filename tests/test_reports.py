@@ -164,3 +164,15 @@ def test_inference_log_write_round_trip(spark, sf, tmp_root):
         assert r["log_date"] == s["sent_at"].strftime("%Y-%m-%d")
         if s["request_id"] is not None:
             assert r["request_id"] == s["request_id"]
+
+
+def test_monitor_report_on_an_empty_window(spark, sf, tmp_root):
+    later = "2031-01-01T00:00:00Z"
+    report = monitoring.monitor_report(spark, sf, out_dir=tmp_root, as_of=later).first()
+    assert report["n"] == 0 and report["total_tests"] == 0
+    for key in ["empty_ratio", "short_ratio", "mean_len", "unknown_ratio", "pred_class_share",
+                "failed_tests", "drift_share", "dataset_drift"]:
+        assert report[key] is None
+    assert report["cutoff_utc"] == "2030-12-31T00:00:00Z"
+    assert monitoring.pred_class_share(spark, sf, as_of=later).count() == 0
+    assert monitoring.drift_ks(spark, sf, as_of=later).first()["statistic"] is None
