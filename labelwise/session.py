@@ -8,6 +8,7 @@ checkpoint folder, so that written tables survive the loss of an executor.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -102,19 +103,26 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (pandas UDFs, ``applyInPandas``) pickle
     functions by reference to this package.  Clusters usually ship it with
-    ``--py-files``; when it is not importable there, a zip of the installed
-    package is added to the context here.
+    ``--py-files``; otherwise a zip of the installed package is built in memory,
+    written to the shared checkpoint folder and added to the context.
     """
     sc = spark.sparkContext
     if sc.getConf().get(_SHIPPED_CONF, "") == "true" or spark.conf.get(_SHIPPED_CONF, "") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="labelwise-pyfiles-"), "labelwise.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{fresh_dir(spark, 'pyfiles')}/labelwise.zip"
+    fs, jpath = hadoop_fs(spark, target)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     spark.conf.set(_SHIPPED_CONF, "true")
