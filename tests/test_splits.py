@@ -87,3 +87,33 @@ def test_copy_groups_keep_multiplicity(spark):
     assert per[("a", "train")] == 24 and per[("a", "test")] == 6
     assert per[("b", "train")] == 8 and per[("b", "test")] == 2
     assert Counter(r["id"] for r in out)["dup"] == 25
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from("abcd"), st.integers(1, 4)), min_size=1, max_size=60),
+       st.sampled_from(["stratified", "random", "adaptive"]))
+def test_split_properties(spark, rows, strategy):
+    # Each generated entry is one id of a class, repeated as exact copies.
+    expanded = [(f"id{i}", cls) for i, (cls, copies) in enumerate(rows) for _ in range(copies)]
+    counts = Counter(c for _, c in expanded)
+    df = spark.createDataFrame(expanded, "id string, cls string")
+    n = len(expanded)
+    try:
+        out = assign_split(df, "id", "cls", strategy=strategy).collect()
+    except SplitError:
+        assert strategy == "stratified"
+        t = holdout_size(n, 0.2)
+        assert min(counts.values()) < 2 or n - t < len(counts) or t < len(counts)
+        return
+    assert len(out) == n
+    used = out[0]["strategy"]
+    got = Counter((r["id"], r["split"]) for r in out)
+    want_split = brute_force(expanded, stratify=(used == "stratified"))
+    want = Counter((expanded[i][0], s) for i, s in want_split.items())
+    assert got == want
+    again = assign_split(df.repartition(5), "id", "cls", strategy=strategy).collect()
+    assert Counter((r["id"], r["split"]) for r in again) == got
