@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelwise import params
@@ -204,3 +204,30 @@ def correction_conflicts(spark: SparkSession, tables: str) -> DataFrame:
         F.sort_array(F.collect_set("true_category")).alias("labels"),
         latest.alias("latest_label"))
     return per_request.where(F.size("labels") > 1)
+
+
+def model_traffic_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day of the log: rows per model name and version, and their share of the day.
+
+    Shows rollouts and shadow traffic; undated rows form a null day.
+    """
+    log = _log(spark, tables)
+    counts = log.groupBy(utc_date(F.col("timestamp")).alias("day"), "model_name", "model_version").agg(
+        F.count(F.lit(1)).alias("rows"))
+    day_total = F.sum("rows").over(Window.partitionBy("day"))
+    return counts.select("day", "model_name", "model_version", "rows", (F.col("rows") / day_total).alias("share"))
+
+
+def label_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day of the log: logged predictions, how many received any correction, and the share.
+
+    A left join against the distinct corrected request ids: a prediction counts
+    once however often it was corrected; null ids never match.
+    """
+    log = _log(spark, tables).select("request_id", utc_date(F.col("timestamp")).alias("day"))
+    corrected_ids = read_table(spark, tables, "correction_batches").select("request_id").where(
+        F.col("request_id").isNotNull())
+    flagged = log.join(corrected_ids.distinct().withColumn("_c", F.lit(True)), "request_id", "left")
+    out = flagged.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
+                                     F.count_if(F.col("_c")).alias("corrected"))
+    return out.withColumn("coverage", F.col("corrected") / F.col("rows"))
