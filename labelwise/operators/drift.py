@@ -123,7 +123,6 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
         F.sum(kl("pb")).alias("kl_b"), F.sum(kl("pc")).alias("kl_c"),
         # The z-test compares the share of one value (the smallest) on both sides.
         F.min_by("nb", "value").alias("z_xb"), F.min_by("nc", "value").alias("z_xc"))
-    row = agg
     n_b, n_c = F.col("n_b").cast("double"), F.col("n_c").cast("double")
     pooled = F.try_divide(F.col("z_xb") + F.col("z_xc"), n_b + n_c)
     se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), n_b) + F.try_divide(F.lit(1.0), n_c)))
@@ -139,7 +138,7 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
     p = F.when(test == "z", z_p).when(test == "chisquare", chi_p)
     drift = F.when(test == "jensenshannon", js >= JENSEN_SHANNON_THRESHOLD).otherwise(p < CATEGORICAL_ALPHA)
     valid = (F.col("n_b") > 0) & (F.col("n_c") > 0)
-    return row.select(F.when(valid, test).alias("test"), F.when(valid, stat).alias("statistic"),
+    return agg.select(F.when(valid, test).alias("test"), F.when(valid, stat).alias("statistic"),
                       F.when(valid, p).alias("p_value"), F.when(valid, drift).alias("drift"))
 
 
