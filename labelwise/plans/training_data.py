@@ -229,7 +229,9 @@ def refresh_pool(spark: SparkSession, tables: str, as_of: str = params.DEFAULT_A
     """Golden train rows, golden test rows, then recent log rows, one row per exact text.
 
     The last row in that order wins.  Log rows are labelled with their
-    prediction only when ``labels_from_predictions`` (never 'unknown').
+    prediction only when ``labels_from_predictions`` (never 'unknown').  Without
+    it they carry no label and are dropped, and the optimizer removes the log
+    scan from the plan altogether.
     """
     golden = read_table(spark, tables, "golden_examples").select(
         F.concat(F.lit("g:"), F.col("example_id").cast("string")).alias("row_id"),
