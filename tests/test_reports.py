@@ -176,3 +176,24 @@ def test_monitor_report_on_an_empty_window(spark, sf, tmp_root):
     assert report["cutoff_utc"] == "2030-12-31T00:00:00Z"
     assert monitoring.pred_class_share(spark, sf, as_of=later).count() == 0
     assert monitoring.drift_ks(spark, sf, as_of=later).first()["statistic"] is None
+
+
+def test_train_evaluate_metrics_match_saved_predictions(spark, sf, tmp_root):
+    from pyspark.sql import functions as F
+
+    from labelwise.operators import metrics as M
+    from labelwise.plans import modeling
+    from labelwise.session import path_exists
+
+    report = {r["slice"]: r for r in modeling.train_evaluate(spark, sf, out_dir=tmp_root).collect()}
+    scored = spark.read.parquet(f"{tmp_root}/scored").withColumn("model_version", F.lit("x"))
+    again = {r["slice"]: r for r in M.slice_summary(scored, ["model_version"]).collect()}
+    assert set(report) == set(again) and "overall" in report
+    for name, row in report.items():
+        assert row["rows"] == again[name]["rows"]
+        assert math.isclose(row["accuracy"], again[name]["accuracy"])
+        assert math.isclose(row["f1_weighted"], again[name]["f1_weighted"])
+    decision = report["overall"]["decision"]
+    assert decision == ("Staging" if report["overall"]["f1_weighted"] >= 0.8 else "not_registered")
+    assert path_exists(spark, f"{tmp_root}/registry") == (decision == "Staging")
+    assert path_exists(spark, f"{tmp_root}/model/manifest")
