@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelwise.functions.text import has_visible_char
+from labelwise.operators.joins import salted_join
 
 TRAINING_COLUMNS = ["text", "category", "source", "sample_weight", "is_misclassified"]
 
@@ -71,18 +72,28 @@ def latest_corrections(normalized: DataFrame) -> DataFrame:
             .select("request_id", "c.true_category", "c.batch_key", "c.line_no", "c.received_at"))
 
 
-def feedback_join(inference: DataFrame, normalized: DataFrame, latest_only: bool = False) -> DataFrame:
+def feedback_join(inference: DataFrame, normalized: DataFrame, latest_only: bool = False,
+                  hot_key_rows: int | None = None, salt_buckets: int = 64) -> DataFrame:
     """Pair every logged prediction with every correction of the same request id.
 
     Inner equi-join: null ids never match, and repeated ids on either side
     multiply rows.  With ``latest_only`` each request keeps one correction.
+
+    A request id re-sent very often concentrates its rows on one task.
+    Adaptive execution splits such a partition by itself; with ``hot_key_rows``
+    set, ids with more log rows than that are also salted explicitly over
+    ``salt_buckets`` tasks (see ``salted_join``).
     """
     corrections = latest_corrections(normalized) if latest_only else normalized
     log = inference.select("request_id", "input_text", "predicted_category", "file_key", "line_no")
     corr = corrections.select(
         "request_id", "true_category",
         F.col("batch_key").alias("corr_batch_key"), F.col("line_no").alias("corr_line_no"))
-    return log.join(corr, "request_id", "inner").select(*FEEDBACK_JOIN_COLUMNS)
+    if hot_key_rows is not None:
+        joined = salted_join(log, corr, "request_id", ["file_key", "line_no"], hot_key_rows, salt_buckets)
+    else:
+        joined = log.join(corr, "request_id", "inner")
+    return joined.select(*FEEDBACK_JOIN_COLUMNS)
 
 
 def feedback_weights(joined: DataFrame) -> DataFrame:

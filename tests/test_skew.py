@@ -46,3 +46,24 @@ def test_hot_request_id_is_split(spark):
     hot = n // 2
     assert count == hot * 3 + (n // 10 - 3)
     assert "SortMergeJoin" in final and "skew=true" in final, plan
+
+
+def test_salted_join_equals_plain_join(spark):
+    from collections import Counter
+
+    n = 6000
+    log = spark.range(n).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'tkt-hot' WHEN id % 3 = 1 THEN NULL ELSE concat('r', CAST(id AS STRING)) END"
+        " AS request_id",
+        "concat('text ', CAST(id AS STRING)) AS input_text", "'a' AS predicted_category",
+        "concat('f', CAST(id % 7 AS STRING)) AS file_key", "CAST(id AS INT) AS line_no")
+    corr = spark.range(400).selectExpr(
+        "CASE WHEN id < 4 THEN 'tkt-hot' ELSE concat('r', CAST(id * 3 + 2 AS STRING)) END AS request_id",
+        "CASE WHEN id % 2 = 0 THEN 'b' ELSE 'a' END AS category", "CAST(NULL AS STRING) AS corrected_category",
+        "'batch' AS batch_key", "CAST(id AS INT) AS line_no", "timestamp'2024-04-01 00:00:00' AS received_at")
+    normalized = fb.normalize_corrections(corr)
+    plain = Counter(map(tuple, fb.feedback_join(log, normalized).collect()))
+    salted = Counter(map(tuple, fb.feedback_join(log, normalized, hot_key_rows=100, salt_buckets=8).collect()))
+    assert salted == plain and sum(plain.values()) == (n // 3) * 4 + 396
+    cold = Counter(map(tuple, fb.feedback_join(log, normalized, hot_key_rows=10 ** 9).collect()))
+    assert cold == plain
