@@ -46,3 +46,23 @@ def feedback_action(spark: SparkSession, tables: str, floor: float = params.QUAL
     baseline = golden.select(code_points(F.col("text")).alias("value"))
     return daily_actions(read_table(spark, tables, "inference_log"),
                          read_table(spark, tables, "correction_batches"), baseline, floor)
+
+
+def retrain_candidates(spark: SparkSession, tables: str,
+                       floor: float = params.QUALITY_FLOOR) -> DataFrame:
+    """Cleaned feedback rows logged on days whose action is 'retrain'.
+
+    These are the corrected predictions a retraining run would add first.  The
+    retrain days (at most one row per day) are broadcast into a semi join.
+    """
+    use_utc(spark)
+    golden = read_table(spark, tables, "golden_examples").where(F.col("split") == "train")
+    baseline = golden.select(code_points(F.col("text")).alias("value"))
+    log = read_table(spark, tables, "inference_log")
+    corrections = read_table(spark, tables, "correction_batches")
+    days = daily_actions(log, corrections, baseline, floor).where(F.col("action") == "retrain").select("day")
+    dated = (log.where(F.col("timestamp").isNotNull())
+             .withColumn("day", utc_date(F.col("timestamp")))
+             .join(F.broadcast(days), "day", "left_semi"))
+    pairs = fb.feedback_join(dated, fb.normalize_corrections(corrections))
+    return fb.feedback_clean(fb.feedback_weights(pairs))

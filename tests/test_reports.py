@@ -197,3 +197,27 @@ def test_train_evaluate_metrics_match_saved_predictions(spark, sf, tmp_root):
     assert decision == ("Staging" if report["overall"]["f1_weighted"] >= 0.8 else "not_registered")
     assert path_exists(spark, f"{tmp_root}/registry") == (decision == "Staging")
     assert path_exists(spark, f"{tmp_root}/model/manifest")
+
+
+def test_retrain_candidates_are_clean_feedback_of_retrain_days(spark, sf):
+    from labelwise.plans import actions
+
+    days = {r["day"] for r in actions.feedback_action(spark, sf).collect() if r["action"] == "retrain"}
+    got = Counter((r["request_id"], r["file_key"], r["line_no"], r["corr_batch_key"], r["corr_line_no"])
+                  for r in actions.retrain_candidates(spark, sf).collect())
+    log = spark.read.parquet(f"{sf}/inference_log.parquet").collect()
+    corr = spark.read.parquet(f"{sf}/correction_batches.parquet").collect()
+    by_id = {}
+    for c in corr:
+        if c["request_id"] is not None:
+            by_id.setdefault(c["request_id"], []).append(c)
+    want = Counter()
+    for r in log:
+        if r["timestamp"] is None or r["timestamp"].date() not in days or r["request_id"] not in by_id:
+            continue
+        for c in by_id[r["request_id"]]:
+            label = c["corrected_category"] if c["corrected_category"] is not None else c["category"]
+            if r["input_text"] is None or label is None or not any(not ch.isspace() for ch in r["input_text"]):
+                continue
+            want[(r["request_id"], r["file_key"], r["line_no"], c["batch_key"], c["line_no"])] += 1
+    assert got == want
