@@ -231,3 +231,24 @@ def label_coverage(spark: SparkSession, tables: str) -> DataFrame:
     out = flagged.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
                                      F.count_if(F.col("_c")).alias("corrected"))
     return out.withColumn("coverage", F.col("corrected") / F.col("rows"))
+
+
+def correction_latency(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
+    """Hours from a prediction to its first correction received at or after it, per model version.
+
+    One value per dated log row with such a correction (the minimum over its
+    request's corrections, a partial aggregation per log line); then the row
+    count and approximate p50, p90 and p99 per model version.
+    """
+    log = _log(spark, tables).where(F.col("timestamp").isNotNull()).select(
+        "request_id", "file_key", "line_no", "model_version", "timestamp")
+    received = read_table(spark, tables, "correction_batches").where(
+        F.col("request_id").isNotNull()).select("request_id", "received_at")
+    pairs = log.join(received, "request_id").where(F.col("received_at") >= F.col("timestamp"))
+    first = pairs.groupBy("file_key", "line_no", "model_version", "timestamp").agg(
+        F.min("received_at").alias("first_correction"))
+    hours = (F.unix_micros("first_correction") - F.unix_micros("timestamp")) / 3_600_000_000.0
+    pct = F.percentile_approx(hours, [0.5, 0.9, 0.99], accuracy)
+    out = first.groupBy("model_version").agg(F.count(F.lit(1)).alias("corrected"), pct.alias("p"))
+    return out.select("model_version", "corrected", F.col("p")[0].alias("p50_hours"),
+                      F.col("p")[1].alias("p90_hours"), F.col("p")[2].alias("p99_hours"))

@@ -221,3 +221,33 @@ def test_retrain_candidates_are_clean_feedback_of_retrain_days(spark, sf):
                 continue
             want[(r["request_id"], r["file_key"], r["line_no"], c["batch_key"], c["line_no"])] += 1
     assert got == want
+
+
+def test_correction_latency_within_rank_error(spark, sf):
+    log = spark.read.parquet(f"{sf}/inference_log.parquet").collect()
+    corr = spark.read.parquet(f"{sf}/correction_batches.parquet").collect()
+    received = {}
+    for c in corr:
+        if c["request_id"] is not None:
+            received.setdefault(c["request_id"], []).append(c["received_at"])
+    first = {}
+    for r in log:
+        if r["timestamp"] is None or r["request_id"] not in received:
+            continue
+        later = [t for t in received[r["request_id"]] if t >= r["timestamp"]]
+        if later:
+            key = (r["file_key"], r["line_no"], r["model_version"], r["timestamp"])
+            first[key] = (min(later) - r["timestamp"]).total_seconds() / 3600.0
+    groups = {}
+    for (_, _, version, _), hours in first.items():
+        groups.setdefault(version, []).append(hours)
+    out = {r["model_version"]: r for r in logs.correction_latency(spark, sf).collect()}
+    assert set(out) == set(groups)
+    for version, values in groups.items():
+        values = sorted(values)
+        n = len(values)
+        assert out[version]["corrected"] == n
+        for q, col in [(0.5, "p50_hours"), (0.9, "p90_hours"), (0.99, "p99_hours")]:
+            v = out[version][col]
+            close = [i for i, x in enumerate(values) if abs(x - v) < 1e-9]
+            assert close and min(close) + 1 - 0.01 * n - 1 <= q * n <= max(close) + 1 + 0.01 * n + 1
