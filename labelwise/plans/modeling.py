@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise import params
+from labelwise.functions.text import tokens
+from labelwise.functions.time import utc_date
 from labelwise.operators import features as feat
 from labelwise.operators import metrics as M
 from labelwise.operators import model as mdl
@@ -14,6 +16,7 @@ from labelwise.plans.training_data import prepare_training_rows, training_frame,
 from labelwise.session import fresh_dir
 from labelwise.sources.reports import append_report
 from labelwise.sources.snapshots import read_snapshot, write_snapshot
+from labelwise.tables import read_table
 
 VOCABULARY_SIZE = 1_000
 
@@ -94,3 +97,21 @@ def train_evaluate(spark: SparkSession, tables: str, out_dir: str | None = None,
                               "model_name string, data_version string, run_name string, stage string") \
             .write.mode("append").json(f"{root}/registry")
     return report
+
+
+def vocabulary_drift(spark: SparkSession, tables: str, max_features: int = 50_000) -> DataFrame:
+    """Per UTC day of the log: request tokens, those outside the training vocabulary, and the share.
+
+    The vocabulary (at most ``max_features`` terms) is broadcast into the token
+    lookup, so log tokens are never shuffled by term; only per-day counts are.
+    Undated rows form a null day.
+    """
+    vocab = feat.vocabulary(training_frame(spark, tables), max_features).select(
+        "term", F.lit(True).alias("_known"))
+    log = read_table(spark, tables, "inference_log")
+    toks = log.select(utc_date(F.col("timestamp")).alias("day"),
+                      F.explode(tokens(F.col("input_text"))).alias("term"))
+    looked_up = toks.join(F.broadcast(vocab), "term", "left")
+    out = looked_up.groupBy("day").agg(F.count(F.lit(1)).alias("tokens"),
+                                       F.count_if(F.col("_known").isNull()).alias("unknown_tokens"))
+    return out.withColumn("unknown_share", F.col("unknown_tokens") / F.col("tokens"))
