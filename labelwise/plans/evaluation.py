@@ -138,3 +138,17 @@ def report_write(spark: SparkSession, tables: str, out_dir: str | None = None,
                               "f1_weighted double")
     return back.select("data_version", "parent_run", "model_version", "slice", "rows", "accuracy",
                        "f1_weighted")
+
+
+def confused_label_pairs(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+    """Per model version, the ``top`` most frequent (true, predicted) pairs among mistakes.
+
+    Ranked on the confusion counts (one row per label pair), by rows descending,
+    then true and predicted label; a null prediction counts as 'unknown'.
+    """
+    conf = M.confusion_counts(_scored(spark, tables), VERSION).where(
+        F.col("category") != F.col("prediction"))
+    order = Window.partitionBy("model_version").orderBy(
+        F.col("rows").desc(), F.col("category").asc(), F.col("prediction").asc())
+    ranked = conf.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= top).select("model_version", "rank", "category", "prediction", "rows")
