@@ -120,6 +120,8 @@ def assign_split(df: DataFrame, id_col: str, class_col: str | None = None, *,
     if not counts:
         return df.withColumn(split_col, F.lit(None).cast("string")).withColumn(
             "strategy", F.lit(strategy)).limit(0)
+    if None in counts and strategy != "random":
+        raise SplitError(f"{class_col!r} has null values; leave those rows out before splitting")
     chosen = strategy
     if strategy == "adaptive":
         chosen = "stratified" if stratified_possible(counts, test_fraction) else "random"

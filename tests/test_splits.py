@@ -117,3 +117,10 @@ def test_split_properties(spark, rows, strategy):
     assert got == want
     again = assign_split(df.repartition(5), "id", "cls", strategy=strategy).collect()
     assert Counter((r["id"], r["split"]) for r in again) == got
+
+
+def test_null_class_is_refused(spark):
+    df = spark.createDataFrame([(i, None if i == 3 else "ab"[i % 2]) for i in range(20)], "id bigint, cls string")
+    with pytest.raises(SplitError):
+        assign_split(df, "id", "cls", strategy="adaptive")
+    assert len(assign_split(df, "id", None, strategy="random").collect()) == 20
