@@ -1,7 +1,6 @@
 """A request id holding half of all log rows: adaptive execution splits it.
 All rows are made up for the test."""
 
-import datetime as dt
 
 from labelwise.operators import feedback as fb
 
