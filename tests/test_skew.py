@@ -1,13 +1,8 @@
 """A request id holding half of all log rows: adaptive execution splits it.
 All rows are made up for the test."""
 
-
 from labelwise.operators import feedback as fb
 
-LOG = "request_id string, input_text string, predicted_category string, file_key string, line_no int"
-CORR = ("request_id string, category string, corrected_category string, batch_key string, "
-        "line_no int, received_at timestamp")
-
 
 def test_hot_request_id_is_split(spark):
     n = 20000
