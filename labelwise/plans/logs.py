@@ -178,11 +178,14 @@ def golden_label_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Curated texts that carry more than one label: the copies keep-last dedup resolves.
 
     One row per such text: rows (all copies), labels (distinct non-null labels,
-    sorted) and the label the refresh keeps (that of the last row, train rows
-    then test rows, by example id).
+    sorted) and the label the refresh keeps (that of the last labelled row, train
+    rows then test rows, by example id).
     """
     golden = read_table(spark, tables, "golden_examples").where(F.col("text").isNotNull())
-    order = F.struct(F.when(F.col("split") == "train", 0).otherwise(1), F.col("example_id"))
+    # The refresh drops unlabelled rows before keeping the last one, so only
+    # labelled rows take part in the ordering.
+    order = F.when(F.col("category").isNotNull(), F.struct(
+        F.when(F.col("split") == "train", 0).otherwise(1), F.col("example_id")))
     per_text = golden.groupBy("text").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sort_array(F.collect_set("category")).alias("labels"),
@@ -194,11 +197,13 @@ def correction_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests whose corrections disagree: more than one distinct true label.
 
     One row per such request id: corrections (lines, repeats counted), labels
-    (distinct non-null labels, sorted) and the label of the latest correction.
+    (distinct non-null labels, sorted) and the label of the latest correction
+    that carries one.
     """
     normalized = fb.normalize_corrections(read_table(spark, tables, "correction_batches")).where(
         F.col("request_id").isNotNull())
-    latest = F.max_by("true_category", F.struct("received_at", "batch_key", "line_no"))
+    latest = F.max_by("true_category", F.when(F.col("true_category").isNotNull(),
+                                              F.struct("received_at", "batch_key", "line_no")))
     per_request = normalized.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("corrections"),
         F.sort_array(F.collect_set("true_category")).alias("labels"),
