@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from labelwise.llm.frame_of_reference import pack, unpack
 from labelwise.llm.word_table import encode_texts, tokenizer_path
@@ -95,7 +97,8 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
      .coalesce(1).write.parquet(f"{path}/parts"))
 
 
-def read_token_files(spark: SparkSession, path: str, column: str = "token_ids", kind: str = "array<int>",
+def read_token_files(spark: SparkSession, path: str, column: str = "token_ids",
+                     kind: T.DataType = T.ArrayType(T.IntegerType()),
                      value: Callable[[np.ndarray], object] = np.ndarray.tolist) -> DataFrame:
     """Documents of the files: doc_id, start (ids before it in the corpus), n_tokens and ``column``.
 
@@ -103,6 +106,9 @@ def read_token_files(spark: SparkSession, path: str, column: str = "token_ids",
     the ids themselves.
     """
     ship_package(spark)
+    schema = T.StructType([T.StructField(n, T.LongType()) for n in ("doc_id", "start", "n_tokens")])
+    schema = schema.add(column, kind)
+    arrow = to_arrow_type(kind)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,13 +119,13 @@ def read_token_files(spark: SparkSession, path: str, column: str = "token_ids",
                 starts = ends[:-1] + (row["first"] + row["part_start"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(starts, pa.int64()),
-                     pa.array(row["lengths"], pa.int64()), pa.array(found)],
-                    names=["doc_id", "start", "n_tokens", column])
+                     pa.array(row["lengths"], pa.int64()), pa.array(found, arrow)],
+                    names=schema.names)
 
     # One row per written part, so its size is bounded by the number of tasks of the write.
     parts = F.broadcast(spark.read.parquet(f"{path}/parts"))
     return (spark.read.parquet(f"{path}/segments").join(parts, "part")
-            .mapInArrow(documents, f"doc_id long, start long, n_tokens long, {column} {kind}"))
+            .mapInArrow(documents, schema))
 
 
 def ids_checksum(ids: np.ndarray) -> int:
@@ -131,4 +137,4 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token files of all documents and read back each one's place, length and checksum."""
     path = fresh_dir(spark, "token-files")
     write_token_files(read_table(spark, tables, "documents"), path)
-    return read_token_files(spark, path, "ids_crc32", "long", ids_checksum)
+    return read_token_files(spark, path, "ids_crc32", T.LongType(), ids_checksum)

@@ -89,8 +89,8 @@ def records(pieces: Iterator[tuple[str, str]]) -> Iterator[tuple[str, int, dict[
         while size:
             if header is None:
                 data = b"".join(held)
-                top, end, rest = data.partition(mark)
-                if not end:
+                top = data.partition(mark)[0]
+                if not top:  # the end of a file whose last payload ends with a line break
                     break
                 header = dict(x.split(": ", 1) for x in top.decode().split("\r\n")[1:])
                 need = len(top) + 2 * len(mark) + int(header["Content-Length"])
