@@ -16,8 +16,11 @@ def utc_date(ts: Column) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """Parse an ISO-8601 time string (a trailing Z allowed); bad input gives null."""
-    return F.try_to_timestamp(text)
+    """Parse an ISO-8601 time string (a trailing Z allowed); bad input gives null.
+
+    So does a time without a date, which would otherwise count as today's.
+    """
+    return F.when(text.rlike(r"^\s*[+-]?\d{4,}"), F.try_to_timestamp(text))
 
 
 def parse_instant(value: str | dt.datetime) -> dt.datetime:

@@ -164,8 +164,8 @@ def parse_capture_legacy(lines: DataFrame, unknown: str = UNKNOWN_LABEL,
         "_in_raw": P.field(v, "$.endpointInput.data"),
         "_out_raw": P.field(v, "$.endpointOutput.data"),
     })
-    df = df.withColumns({"_in": F.coalesce(P.as_text(F.col("_in_raw")), F.lit("")),
-                         "_out": F.coalesce(P.as_text(F.col("_out_raw")), F.lit(""))})
+    df = df.withColumns({new: F.when(F.is_variant_null(raw), "").otherwise(F.coalesce(P.as_text(F.col(raw)), F.lit("")))
+                         for new, raw in (("_in", "_in_raw"), ("_out", "_out_raw"))})
     df = _parse_text(_parse_text(df, "_in", "_li"), "_out", "_lo")
     first_in = P.first_element(F.col("_li_v"), "$.inputs")
     first_out = P.first_element(F.col("_lo_v"), "$.predictions")

@@ -65,7 +65,7 @@ def ks_test(baseline: DataFrame, current: DataFrame, col: str = "value") -> Data
     n_b = F.coalesce(F.col("n_b"), F.lit(0)).cast("bigint")
     n_c = F.coalesce(F.col("n_c"), F.lit(0)).cast("bigint")
     valid = (n_b > 0) & (n_c > 0)
-    lam = F.sqrt(n_b * n_c / (n_b + n_c).cast("double")) * F.col("d")
+    lam = F.sqrt(n_b.cast("double") * n_c / (n_b + n_c)) * F.col("d")
     p = kolmogorov_tail(F.when(valid, lam))
     return agg.select(
         n_b.alias("n_baseline"), n_c.alias("n_current"),

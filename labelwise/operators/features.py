@@ -24,12 +24,10 @@ MAX_VOCABULARY = 1_000_000
 
 def term_statistics(rows: DataFrame, text_col: str = "text") -> DataFrame:
     """count (total occurrences) and df (rows containing the term) for every term."""
-    toks = rows.select(tokens(F.col(text_col)).alias("_t"))
-    counts = toks.select(F.explode("_t").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("count"))
-    dfs = toks.select(F.explode(F.array_distinct("_t")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("df"))
-    return counts.join(dfs, "term")
+    in_order = F.transform(F.array(F.sort_array(tokens(F.col(text_col)))), lambda t: F.transform(
+        t, lambda x, i: F.struct(x.alias("term"), (~x.eqNullSafe(F.get(t, i - 1))).alias("first"))))
+    return (rows.select(F.explode(in_order[0]).alias("_t")).groupBy("_t.term")
+            .agg(F.count(F.lit(1)).alias("count"), F.count_if("_t.first").alias("df")))
 
 
 def vocabulary(rows: DataFrame, max_features: int, text_col: str = "text") -> DataFrame:

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from labelwise.operators.features import fit_tfidf
 
 
+#: Most feature rows of a training partition.
+PARTITION_ROWS = 200_000
+
+
 @dataclass(frozen=True)
 class Preset:
     name: str
@@ -30,9 +34,8 @@ class Preset:
     C: float
     max_iter: int
     weights: str  # 'none', 'sample' or 'balanced'
-    # Stop when the objective changes by less than this fraction between
-    # iterations; 1e-4 is the common default of L-BFGS logistic regression.
-    tol: float = 1e-4
+    # Stop when the objective changes by less than this fraction between iterations.
+    tol: float = 1e-6
 
 
 # The three training presets: terms, inverse regularization C, iterations, row weights.
@@ -58,7 +61,7 @@ def with_training_weights(rows: DataFrame, preset: Preset) -> DataFrame:
 def train(rows: DataFrame, preset: Preset | str = "feedback") -> PipelineModel:
     """Fit features and classifier on training rows (text, category, optional sample_weight).
 
-    The weighted features are persisted, one partition per core, for the
+    The weighted features are persisted in partitions of bounded size for the
     iterations of L-BFGS and released afterwards.
     """
     preset = PRESETS[preset] if isinstance(preset, str) else preset
@@ -67,17 +70,18 @@ def train(rows: DataFrame, preset: Preset | str = "feedback") -> PipelineModel:
     features, _, _ = fit_tfidf(weighted, preset.max_features)
     indexer = StringIndexer(inputCol="category", outputCol="_label", stringOrderType="alphabetAsc",
                             handleInvalid="error").fit(weighted)
-    total_weight = weighted.agg(F.sum("_w")).first()[0] or 1.0
+    size = weighted.agg(F.sum("_w").alias("weight"), F.count(F.lit(1)).alias("rows")).first()
+    total_weight = size["weight"] or 1.0
     lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="_w",
                             predictionCol="_pred_index", probabilityCol="_probability",
                             rawPredictionCol="_raw", family="multinomial",
                             regParam=1.0 / (preset.C * total_weight), elasticNetParam=0.0,
                             standardization=False, maxIter=preset.max_iter, tol=preset.tol)
-    # One partition per core: each L-BFGS iteration is one pass over the
-    # persisted features, and its fixed cost grows with the task count.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # One partition per core, or more where they would outgrow PARTITION_ROWS: each
+    # L-BFGS iteration is one pass, and its fixed cost grows with the task count.
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, size["rows"] // PARTITION_ROWS + 1)
     prepared = indexer.transform(features.transform(weighted)).select(
-        "features", "_label", "_w").repartition(cores).persist()
+        "features", "_label", "_w").repartition(parts).persist()
     try:
         classifier = lr.fit(prepared)
     finally:

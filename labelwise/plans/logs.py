@@ -10,7 +10,7 @@ from labelwise.functions.text import is_blank
 from labelwise.functions.time import utc_date
 from labelwise.operators import feedback as fb
 from labelwise.operators.joins import bounded_broadcast
-from labelwise.session import fresh_dir, holds_data, use_utc
+from labelwise.session import fresh_dir, use_utc, write_once
 from labelwise.sources.csv import read_csv, write_csv
 from labelwise.sources.logs import append_json_by_day
 from labelwise.tables import read_table
@@ -133,19 +133,18 @@ def corrections_ingest(spark: SparkSession, tables: str, out_root: str | None =
 
 
 def copy_to_raw_zone(golden: DataFrame, raw_root: str) -> DataFrame:
-    """Write each split of the curated examples to ``<raw_root>/<split>`` unless it holds data.
+    """Write each split of the curated examples to ``<raw_root>/<split>`` unless that was done before.
 
-    Returns split, rows and whether this run wrote the folder.  Rerunning writes nothing.
+    Returns split, rows and whether this run wrote the folder.  Rerunning writes nothing,
+    but for splits whose earlier write did not finish.
     """
     spark = golden.sparkSession
     counts = {r["split"]: r["count"] for r in golden.groupBy("split").count().collect()}
     written = []
     for split, rows in sorted(counts.items(), key=lambda kv: str(kv[0])):
         target = f"{raw_root.rstrip('/')}/{split}"
-        did_write = False
-        if rows > 0 and not holds_data(spark, target):
-            golden.where(F.col("split") == split).write.mode("append").parquet(target)
-            did_write = True
+        part = golden.where(F.col("split") == split)
+        did_write = rows > 0 and write_once(spark, target, part.write.parquet)
         written.append((split, rows, did_write))
     return spark.createDataFrame(written, "split string, rows bigint, written boolean")
 

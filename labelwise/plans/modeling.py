@@ -28,10 +28,11 @@ def vocabulary(spark: SparkSession, tables: str, max_features: int = VOCABULARY_
 
 def tfidf(spark: SparkSession, tables: str, max_features: int = VOCABULARY_SIZE) -> DataFrame:
     """L2-normalized TF-IDF weights of the test rows over the training vocabulary, long format."""
-    train_rows = training_frame(spark, tables).checkpoint()
+    data = training_set(spark, tables).checkpoint()
+    train_rows, _ = prepare_training_rows(data.where(F.col("split") == "train"))
     n = train_rows.count()
     vocab = feat.vocabulary(train_rows, max_features)
-    test = training_set(spark, tables).where(F.col("split") == "test")
+    test = data.where(F.col("split") == "test")
     return feat.tfidf_long(test, vocab, n)
 
 
@@ -64,8 +65,10 @@ def batch_predict(spark: SparkSession, tables: str, preset: str = "feedback",
                   model_dir: str | None = None) -> DataFrame:
     """The trained model's label for every test row of the training set."""
     out = model_dir or fresh_dir(spark, "model")
-    model, _ = fit_and_save(training_frame(spark, tables), preset, out, params.DATA_VERSION)
-    test = training_set(spark, tables).where(F.col("split") == "test").select("row_id", "text")
+    data = training_set(spark, tables).checkpoint()
+    train_rows, _ = prepare_training_rows(data.where(F.col("split") == "train"))
+    model, _ = fit_and_save(train_rows, preset, out, params.DATA_VERSION)
+    test = data.where(F.col("split") == "test").select("row_id", "text")
     return mdl.predict(model, test).select("row_id", "text", "prediction")
 
 

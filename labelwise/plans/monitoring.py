@@ -114,12 +114,10 @@ def daily_traffic_health(spark: SparkSession, tables: str) -> DataFrame:
     return parsed.groupBy(day.alias("day")).agg(*cap.quality_summary(None))
 
 
-def capture_export(spark: SparkSession, tables: str, out_dir: str | None = None,
-                   as_of: str = params.DEFAULT_AS_OF,
-                   lookback_hours: int = params.LOOKBACK_HOURS) -> DataFrame:
-    """Write the window's parsed rows as headered CSV and return them read back."""
+def capture_export(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write all parsed capture rows as headered CSV and return them read back."""
     path = out_dir or fresh_dir(spark, "capture-export")
-    export_parsed(current_window(spark, tables, as_of, lookback_hours), path)
+    export_parsed(capture_parse(spark, tables), path)
     return read_csv(spark, path, PARSED_SCHEMA)
 
 

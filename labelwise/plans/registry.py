@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from labelwise import params
 from labelwise.plans.evaluation import champion_challenger
+from labelwise.session import fresh_dir
+from labelwise.sources.reports import append_report, read_report
 from labelwise.tables import read_table
 
+REGISTRY_SCHEMA = "version_id bigint, model_name string, version int, stage string, aliases array<string>"
+
 # Rules for the serving version, in order: alias 'champion', the misspelt alias
 # 'chempion', stage 'Production', stage 'Prod', then a truthy champion tag.
 SERVING_RULES = [
@@ -66,9 +70,10 @@ def apply_stage_decision(versions: DataFrame, decision: DataFrame,
     matched = versions.join(
         roles, (versions["model_name"] == F.lit(model_name)) & (versions["version"] == roles["version"]),
         "left")
-    aliases = F.coalesce(versions["aliases"], F.array().cast("array<string>"))
+    aliases = versions["aliases"]
     if promoted:
-        aliases = (F.when(F.col("role") == "challenger", F.array_union(aliases, F.array(F.lit("champion"))))
+        held = F.coalesce(aliases, F.array().cast("array<string>"))
+        aliases = (F.when(F.col("role") == "challenger", F.array_union(held, F.array(F.lit("champion"))))
                    .when(F.col("role") == "champion", F.array_remove(aliases, "champion"))
                    .otherwise(aliases))
     return matched.select(
@@ -77,10 +82,15 @@ def apply_stage_decision(versions: DataFrame, decision: DataFrame,
         aliases.alias("aliases"))
 
 
-def registry_stage_update(spark: SparkSession, tables: str) -> DataFrame:
-    """The registry after the champion-challenger decision on the scored rows."""
-    return apply_stage_decision(read_table(spark, tables, "model_versions"),
-                                champion_challenger(spark, tables))
+def registry_stage_update(spark: SparkSession, tables: str, registry_root: str | None = None) -> DataFrame:
+    """Merge the champion-challenger decision on the scored rows into the registry.
+
+    The result is stored as the registry's newest version, and returned as stored.
+    """
+    root = registry_root or fresh_dir(spark, "registry")
+    updated = apply_stage_decision(read_table(spark, tables, "model_versions"), champion_challenger(spark, tables))
+    append_report(updated, root, {"registry": "models"})
+    return read_report(spark, root, {"registry": "models"}, REGISTRY_SCHEMA).drop("registry")
 
 
 def find_evaluation_runs(versions: DataFrame, requests: DataFrame, newest: int = 200) -> DataFrame:
@@ -99,10 +109,10 @@ def find_evaluation_runs(versions: DataFrame, requests: DataFrame, newest: int =
                .select("requested", F.col("m.run_name").alias("r2"), F.col("m.version_id").alias("v2")))
     out = requests.join(by_version, "requested", "left").join(by_name, "requested", "left")
     return out.select(
-        "requested", F.coalesce("r1", "r2").alias("run_name"),
+        "requested", F.when(F.col("v1").isNotNull(), F.col("r1")).otherwise(F.col("r2")).alias("run_name"),
         F.coalesce("v1", "v2").alias("version_id"),
-        F.when(F.col("r1").isNotNull(), F.lit("data_version"))
-        .when(F.col("r2").isNotNull(), F.lit("name")).alias("rule"))
+        F.when(F.col("v1").isNotNull(), F.lit("data_version"))
+        .when(F.col("v2").isNotNull(), F.lit("name")).alias("rule"))
 
 
 def evaluation_run_lookup(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,7 +19,7 @@ from labelwise.operators.dedup import keep_last
 from labelwise.operators.splits import assign_split
 from labelwise.session import fresh_dir, use_utc
 from labelwise.sources.snapshots import read_snapshot, write_snapshot
-from labelwise.tables import read_table
+from labelwise.tables import CORRECTION_SCHEMA, LOG_SCHEMA, read_log_table, read_table
 
 TRAINING_SET_COLUMNS = ["split", "row_id", "text", "category", "source", "sample_weight",
                         "is_misclassified"]
@@ -34,13 +34,13 @@ def golden_tag(spark: SparkSession, tables: str) -> DataFrame:
 
 def corrections_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Correction lines reduced to request id and true label, chosen row by row."""
-    return fb.normalize_corrections(read_table(spark, tables, "correction_batches"))
+    return fb.normalize_corrections(read_log_table(spark, tables, "correction_batches", CORRECTION_SCHEMA))
 
 
 def feedback_join(spark: SparkSession, tables: str, latest_only: bool = False) -> DataFrame:
     """Every logged prediction paired with every correction of its request id."""
     use_utc(spark)
-    return fb.feedback_join(read_table(spark, tables, "inference_log"),
+    return fb.feedback_join(read_log_table(spark, tables, "inference_log", LOG_SCHEMA),
                             corrections_normalize(spark, tables), latest_only=latest_only)
 
 

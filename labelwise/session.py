@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -77,17 +78,22 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def holds_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one visible file."""
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was committed, by their success markers."""
+    fs, jpath = hadoop_fs(spark, f"{pattern.rstrip('/')}/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(jpath) or ())
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Call ``write`` with a new attempt folder below ``path`` unless an earlier attempt finished.
+
+    What a crashed attempt left behind is ignored, here and by readers that list the
+    ``finished_folders`` of ``<path>/attempt=*``.  Returns whether this call wrote.
+    """
+    if finished_folders(spark, path) or finished_folders(spark, f"{path}/attempt=*"):
         return False
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+    write(f"{path}/attempt={uuid.uuid4().hex[:12]}")
+    return True
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -44,7 +44,19 @@ def read_report(spark: SparkSession, root: str, keys: dict[str, object],
 
 
 def append_metrics(df: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Append metric rows under a run id and return exactly the rows appended, read back."""
-    df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(root)
-    spark = df.sparkSession
-    return spark.read.parquet(root).where(F.col("run_id") == run_id).drop("run_id")
+    """Append metric rows under a run id and return exactly the rows appended, read back.
+
+    A repeated run appends a new commit, and readers take the newest one of each run.
+    """
+    commit = f"{time.time_ns():020d}"
+    (df.withColumns({"run_id": F.lit(run_id), "commit": F.lit(commit)})
+     .write.mode("append").partitionBy("run_id", "commit").parquet(root))
+    return read_metrics(df.sparkSession, root, run_id)
+
+
+def read_metrics(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Metric rows of the newest commit of a run."""
+    rows = spark.read.parquet(root)
+    own = rows.where(F.col("run_id") == run_id)
+    newest = own.agg(F.max("commit")).first()[0]
+    return own.where(F.col("commit") == newest).drop("run_id", "commit")

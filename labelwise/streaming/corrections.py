@@ -3,7 +3,8 @@
 Every trigger validates the batches that arrived (all lines of a batch land
 together) and writes accepted rows and rejected batch keys to a folder named by
 the trigger id.  A trigger replayed after a restart finds its folder already
-committed and writes nothing, so no row is lost or repeated.
+committed and writes nothing; one whose write broke off is written again.  So no row
+is lost or repeated.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from labelwise.plans.logs import INGESTED_SCHEMA, validate_batches
-from labelwise.session import holds_data
+from labelwise.session import finished_folders, write_once
 from labelwise.sources.logs import JSON_WRITE_OPTIONS
 from labelwise.streaming.common import CORRECTION_SCHEMA, with_trigger
 
@@ -29,10 +30,8 @@ def start_corrections_stream(spark: SparkSession, source_dir: str, out_root: str
         accepted_dir = f"{out_root}/accepted/trigger={trigger_id}"
         rejected_dir = f"{out_root}/rejected/trigger={trigger_id}"
         accepted, rejected = validate_batches(df)
-        if not holds_data(df.sparkSession, rejected_dir):
-            rejected.write.options(**JSON_WRITE_OPTIONS).mode("append").json(rejected_dir)
-        if not holds_data(df.sparkSession, accepted_dir):
-            accepted.write.options(**JSON_WRITE_OPTIONS).mode("append").json(accepted_dir)
+        write_once(df.sparkSession, rejected_dir, rejected.write.options(**JSON_WRITE_OPTIONS).json)
+        write_once(df.sparkSession, accepted_dir, accepted.write.options(**JSON_WRITE_OPTIONS).json)
 
     writer = batches.writeStream.foreachBatch(write_trigger).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()
@@ -40,8 +39,9 @@ def start_corrections_stream(spark: SparkSession, source_dir: str, out_root: str
 
 def read_corrections_stream(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame]:
     """Accepted rows and rejected batches written by all triggers so far."""
-    accepted = spark.read.schema(INGESTED_SCHEMA + ", trigger long").json(f"{out_root}/accepted")
-    rejected = spark.read.schema("batch_key string, invalid_rows long, trigger long").json(
-        f"{out_root}/rejected")
-    return accepted.drop("trigger"), rejected.drop("trigger")
+    def written(kind: str, schema: str) -> DataFrame:
+        folders = finished_folders(spark, f"{out_root}/{kind}/trigger=*/attempt=*")
+        return spark.read.schema(schema).json(folders) if folders else spark.createDataFrame([], schema)
+
+    return written("accepted", INGESTED_SCHEMA), written("rejected", "batch_key string, invalid_rows long")
 

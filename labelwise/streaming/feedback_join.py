@@ -3,7 +3,7 @@
 A correction pairs with the predictions of its request made up to 15 days
 before it was received.  Both sides carry event-time watermarks and the join
 has a time-range condition, so Spark keeps only state that can still match and
-drops the rest.  The file sink and checkpoint give exactly-once output.
+drops the rest.  The delays are the 15 days plus 10 for rows that arrive late.  The file sink and checkpoint give exactly-once output.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ PAIR_SCHEMA = ("request_id string, input_text string, predicted_category string,
 
 def start_feedback_join(spark: SparkSession, log_dir: str, corrections_dir: str, out_dir: str,
                         checkpoint: str, bound: dt.timedelta = dt.timedelta(days=15),
-                        log_delay: str = "10 days", correction_delay: str = "10 days",
+                        log_delay: str = "25 days", correction_delay: str = "25 days",
                         available_now: bool = False) -> StreamingQuery:
     log = (spark.readStream.schema(LOG_SCHEMA).parquet(log_dir)
            .where(F.col("timestamp").isNotNull() & F.col("request_id").isNotNull())

@@ -113,72 +113,28 @@ def test_strip_handles_multibyte_blanks(spark):
     assert got == ["x", "\U0001F621", "", None]
 
 
-def _py_strip(s):
-    return s.strip()
-
-
-def _py_decode(node):
-    if not isinstance(node, dict):
-        return ""
-    data, enc = node.get("data"), node.get("encoding")
-    if not isinstance(data, str):
-        return ""
-    if isinstance(enc, str) and enc.upper() == "BASE64":
-        try:
-            return base64.b64decode(data, validate=True).decode("utf-8", errors="replace")
-        except ValueError:
-            return ""
-    return data
-
-
-def _py_object(text):
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def _py_parse(line):
-    obj = _py_object(line) if line.strip() else None
-    if obj is None:
-        return None
-    def node(side):
-        nested = (obj.get("captureData") or {}).get(side) if isinstance(obj.get("captureData"), dict) else None
-        if isinstance(nested, dict) and nested:
-            return nested
-        top = obj.get(side)
-        return top if isinstance(top, dict) else None
-    meta = obj.get("eventMetadata") if isinstance(obj.get("eventMetadata"), dict) else {}
-    times = [meta.get("inferenceTime"), meta.get("eventTime"), obj.get("eventTime")]
-    event = next((t for t in times if isinstance(t, str) and t), "")
-    req, resp = _py_decode(node("endpointInput")), _py_decode(node("endpointOutput"))
-    req_obj = _py_object(req)
-    inputs = req_obj.get("inputs") if req_obj else None
-    if isinstance(inputs, list) and inputs:
-        first = inputs[0]
-        text = first if isinstance(first, str) else json.dumps(first, separators=(",", ":"))
-    else:
-        text = _py_strip(req)
-    resp_obj = _py_object(resp)
-    preds = resp_obj.get("predictions") if resp_obj else None
-    if isinstance(preds, list) and preds:
-        label = preds[0] if isinstance(preds[0], str) else json.dumps(preds[0], separators=(",", ":"))
-    else:
-        label = _py_strip(resp) or "unknown"
-    return event, text, len(text), label
-
-
-def test_parse_matches_brute_force_on_sample_table(spark, data_root):
-    import os
-    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "capture_lines.parquet"))
-    got = {(r["file_key"], r["line_no"]): (r["event_time"], r["text"], r["text_len"], r["pred_label"])
-           for r in cap.parse_capture(table).collect()}
-    want = {}
-    for r in table.collect():
-        parsed = _py_parse(r["line"])
-        if parsed is not None:
-            want[(r["file_key"], r["line_no"])] = parsed
-    assert set(got) == set(want)
-    differing = [k for k in want if got[k] != want[k]]
-    assert not differing, [(want[k], got[k]) for k in differing[:3]]
+def test_parse_of_written_out_lines(spark):
+    """Made-up capture lines with the values they must give; "aGkg" is base64 for "hi "."""
+    cases = [
+        ('{"captureData": {"endpointInput": {"data": "aGkg", "encoding": "base64"}, '
+         '"endpointOutput": {"data": "{\\"predictions\\": [\\"card\\"]}", "encoding": "JSON"}}, '
+         '"eventMetadata": {"inferenceTime": "2024-01-02T03:04:05Z"}}', ("2024-01-02T03:04:05Z", "hi", 2, "card")),
+        ('{"captureData": {"endpointInput": {"data": "{\\"inputs\\": [\\" a b \\"]}", "encoding": "JSON"}}, '
+         '"eventMetadata": {"inferenceTime": "", "eventTime": "t"}}', ("t", " a b ", 5, "unknown")),
+        ('{"eventTime": "e", "endpointInput": {"data": "plain "}, "endpointOutput": {"data": " fee "}}',
+         ("e", "plain", 5, "fee")),
+        ('{"captureData": {"endpointInput": {"data": "%%", "encoding": "BASE64"}}}', ("", "", 0, "unknown")),
+        ("{}", ("", "", 0, "unknown")), ("not json", None), ("[1]", None), ("  ", None), (None, None)]
+    lines = spark.createDataFrame([("f", i, line) for i, (line, _) in enumerate(cases)],
+                                  "file_key string, line_no int, line string")
+    got = {r["line_no"]: (r["event_time"], r["text"], r["text_len"], r["pred_label"])
+           for r in cap.parse_capture(lines).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases) if want}
+
+
+def test_legacy_reader_takes_null_data_as_absent(spark):
+    lines = spark.createDataFrame([("f", 1, '{"endpointInput": {"data": null}, "endpointOutput": {"data": null}}')],
+                                  "file_key string, line_no int, line string")
+    row = cap.parse_capture_legacy(lines).first()
+    assert (row["text"], row["pred_label"]) == ("", "unknown")
+

@@ -2,6 +2,7 @@
 brute-force computations, allowed error bounds or round trips."""
 
 import datetime as dt
+import json
 import math
 import os
 from collections import Counter
@@ -9,9 +10,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from labelwise.operators.capture import parse_capture
 from labelwise.plans import logs, monitoring, traffic
 from labelwise.sources.csv import read_csv
-from tests.test_capture import _py_object, _py_parse
+
+
+def _object(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +63,9 @@ def test_distinct_texts_within_five_percent(spark, sf):
 
 def _window_rows(spark, sf):
     cutoff = dt.datetime(2024, 4, 30)
-    lines = spark.read.parquet(f"{sf}/capture_lines.parquet").collect()
-    parsed = [_py_parse(r["line"]) for r in lines if r["file_modified"] >= cutoff]
-    return [p for p in parsed if p is not None]
+    lines = spark.read.parquet(f"{sf}/capture_lines.parquet")
+    recent = lines.where(lines["file_modified"] >= cutoff)
+    return [(r["event_time"], r["text"], len(r["text"]), r["pred_label"]) for r in parse_capture(recent).collect()]
 
 
 def test_traffic_health_and_shares_match_brute_force(spark, sf):
@@ -116,7 +125,7 @@ def test_legacy_parse_and_response_labels_match_brute_force(spark, sf):
     legacy = {(r["file_key"], r["line_no"]): (r["event_time"], r["text"], r["pred_label"])
               for r in monitoring.capture_parse_legacy(spark, sf).collect()}
     for r in lines.collect():
-        obj = _py_object(r["line"]) if r["line"].strip() else None
+        obj = _object(r["line"]) if r["line"].strip() else None
         key = (r["file_key"], r["line_no"])
         if obj is None:
             assert key not in legacy
@@ -130,7 +139,7 @@ def test_legacy_parse_and_response_labels_match_brute_force(spark, sf):
         raw_in, raw_out = data("endpointInput"), data("endpointOutput")
         if raw_in is None or raw_out is None:
             continue
-        in_obj, out_obj = _py_object(raw_in), _py_object(raw_out)
+        in_obj, out_obj = _object(raw_in), _object(raw_out)
         if in_obj is not None:
             inputs = in_obj.get("inputs")
             text = inputs[0] if isinstance(inputs, list) and inputs and isinstance(inputs[0], str) else None
