@@ -18,13 +18,11 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelwise.functions.stats import chi2_sf, chi2_tail, kolmogorov_tail, normal_two_sided
-from labelwise.session import ship_package
+from labelwise.functions.stats import chi2_tail, kolmogorov_tail, normal_two_sided
+from labelwise.session import checkpoint_root, ship_package
 
 KS_ALPHA = 0.05
 WASSERSTEIN_THRESHOLD = 0.1
@@ -101,11 +99,15 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
 
     Shares are over the union of values present on either side.
     """
-    ship_package(current.sparkSession)
     b = histogram(baseline, col).withColumnRenamed("cnt", "nb")
     c = histogram(current, col).withColumnRenamed("cnt", "nc")
-    joint = b.join(c, "value", "full").na.fill(0, ["nb", "nc"])
-    everything = Window.partitionBy()
+    return _categorical(b.join(c, "value", "full").na.fill(0, ["nb", "nc"]))
+
+
+def _categorical(joint: DataFrame, *by: str) -> DataFrame:
+    """The categorical test on counts nb and nc per value, one row for each group of ``by``."""
+    ship_package(joint.sparkSession)
+    everything = Window.partitionBy(*by)
     joint = (joint.withColumn("tb", F.sum("nb").over(everything))
              .withColumn("tc", F.sum("nc").over(everything))
              .withColumn("pb", F.try_divide(F.col("nb"), F.col("tb")))
@@ -116,7 +118,7 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
         return F.when(F.col(p) > 0, F.col(p) * F.log(F.try_divide(F.col(p), F.col("m")))).otherwise(F.lit(0.0))
 
     expected = F.col("tc") * F.col("pb")
-    agg = joint.agg(
+    agg = joint.groupBy(*by).agg(
         F.max("tb").alias("n_b"), F.max("tc").alias("n_c"), F.count(F.lit(1)).alias("k"),
         F.count_if(F.col("pb") > 0).alias("k_b"),
         F.sum(F.when(F.col("pb") > 0, F.try_divide((F.col("nc") - expected) ** 2, expected))).alias("chi2"),
@@ -138,7 +140,7 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
     p = F.when(test == "z", z_p).when(test == "chisquare", chi_p)
     drift = F.when(test == "jensenshannon", js >= JENSEN_SHANNON_THRESHOLD).otherwise(p < CATEGORICAL_ALPHA)
     valid = (F.col("n_b") > 0) & (F.col("n_c") > 0)
-    return agg.select(F.when(valid, test).alias("test"), F.when(valid, stat).alias("statistic"),
+    return agg.select(*by, F.when(valid, test).alias("test"), F.when(valid, stat).alias("statistic"),
                       F.when(valid, p).alias("p_value"), F.when(valid, drift).alias("drift"))
 
 
@@ -172,89 +174,98 @@ def drift_summary(baseline: DataFrame, current: DataFrame, col: str = "value") -
                       F.when(tested, share >= DRIFT_SUMMARY_SHARE).alias("dataset_drift"))
 
 
-# ---- per-group drift on histograms with NumPy ---------------------------------------
+def drift_by_group(baseline: DataFrame, current: DataFrame, group: str, col: str = "value") -> DataFrame:
+    """One row per group of ``current``: statistic and drift against the whole baseline.
 
-def _kolmogorov_tail_np(lam: float) -> float:
-    if lam <= 0:
-        return 1.0
-    if lam < 1.0:
-        s = sum(math.exp(-((2 * k - 1) ** 2) * math.pi ** 2 / (8 * lam * lam)) for k in range(1, 30))
-        value = 1.0 - math.sqrt(2 * math.pi) / lam * s
-    else:
-        value = 2.0 * sum((-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam) for k in range(1, 101))
-    return min(max(value, 0.0), 1.0)
-
-
-def histogram_drift(base_values: np.ndarray, base_counts: np.ndarray,
-                    cur_values: np.ndarray, cur_counts: np.ndarray) -> bool | None:
-    """The default drift verdict for one group, computed from two histograms."""
-    n_b, n_c = int(base_counts.sum()), int(cur_counts.sum())
-    if n_b == 0 or n_c == 0:
-        return None
-    values = np.union1d(base_values, cur_values)
-    fb = np.zeros(len(values))
-    fc = np.zeros(len(values))
-    fb[np.searchsorted(values, base_values)] = base_counts
-    fc[np.searchsorted(values, cur_values)] = cur_counts
-    kind = choose_test(n_b, len(base_values))
+    Both sides are reduced to counts per value first, and those are checkpointed.
+    The baseline's size and cardinality choose one test for all groups.  The verdict
+    is null for every group if the baseline is empty; null values are ignored.
+    """
+    checkpoint_root(current.sparkSession)
+    base = histogram(baseline.select(F.col(col).cast("double").alias("value"))).checkpoint()
+    counts = (current.where(F.col(col).isNotNull())
+              .groupBy(F.col(group).alias("group"), F.col(col).cast("double").alias("value"))
+              .agg(F.count(F.lit(1)).alias("nc")).checkpoint())
+    size = base.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("d")).first()
+    if not size["n"]:
+        unknown = F.lit(None)
+        return counts.select(F.col("group").alias(group), unknown.cast("double").alias("statistic"),
+                             unknown.cast("boolean").alias("drift")).distinct()
+    kind = choose_test(size["n"], size["d"])
     if kind == "categorical":
-        pb, pc = fb / n_b, fc / n_c
-        if n_b > SMALL_BASELINE_ROWS:
-            m = (pb + pc) / 2
-            with np.errstate(divide="ignore", invalid="ignore"):
-                kl_b = np.where(pb > 0, pb * np.log(pb / m), 0.0).sum()
-                kl_c = np.where(pc > 0, pc * np.log(pc / m), 0.0).sum()
-            return bool(math.sqrt(max(0.0, 0.5 * kl_b + 0.5 * kl_c)) >= JENSEN_SHANNON_THRESHOLD)
-        if len(values) <= 2:
-            pooled = (fb[0] + fc[0]) / (n_b + n_c)
-            se = math.sqrt(pooled * (1 - pooled) * (1 / n_b + 1 / n_c))
-            if se == 0:
-                return False
-            z = (fb[0] / n_b - fc[0] / n_c) / se
-            return bool(math.erfc(abs(z) / math.sqrt(2)) < CATEGORICAL_ALPHA)
-        keep = pb > 0
-        expected = n_c * pb[keep]
-        chi2 = float((((fc[keep] - expected) ** 2) / expected).sum())
-        p = chi2_sf(chi2, int(keep.sum()) - 1)
-        return None if p is None else bool(p < CATEGORICAL_ALPHA)
-    cb, cc = np.cumsum(fb) / n_b, np.cumsum(fc) / n_c
-    if kind == "ks":
-        d = float(np.max(np.abs(cb - cc)))
-        lam = math.sqrt(n_b * n_c / (n_b + n_c)) * d
-        return bool(_kolmogorov_tail_np(lam) <= KS_ALPHA)
-    steps = np.diff(values.astype(float))
-    dist = float(np.sum(np.abs(cb - cc)[:-1] * steps))
-    mean = float((base_values * base_counts).sum()) / n_b
-    std = math.sqrt(float((((base_values - mean) ** 2) * base_counts).sum()) / n_b)
-    return bool(dist / max(std, MIN_STD) >= WASSERSTEIN_THRESHOLD)
-
-
-def drift_by_group(baseline: DataFrame, current: DataFrame, group: str, col: str = "value",
-                   max_baseline_values: int = 1_000_000) -> DataFrame:
-    """Drift verdict per group of ``current`` against the whole baseline.
-
-    The current side is reduced to (group, value, count) with a partial
-    aggregation; each group's histogram is tested with NumPy in
-    ``applyInPandas``.  The baseline histogram is collected once: its size is
-    the number of distinct baseline values, checked against ``max_baseline_values``.
+        known = F.array(*(F.struct(F.lit(r["value"]).alias("value"), F.lit(r["cnt"]).alias("nb")) for r in base.collect()))
+        expected = counts.select("group").distinct().select("group", F.inline(known)).withColumn("nc", F.lit(0))
+        joint = (expected.unionByName(counts.withColumn("nb", F.lit(0))).groupBy("group", "value")
+                 .agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc")))
+        tested = _categorical(joint, "group")
+    elif kind == "ks":
+        tested = _ks_by_group(_placed(base, counts, size["n"]), size["n"])
+    else:
+        tested = _wasserstein_by_group(base, counts, size["n"])
+    return tested.select(F.col("group").alias(group), "statistic", "drift")
+
+
+def _baseline_curve(base: DataFrame, counts: DataFrame, n: int) -> DataFrame:
+    """The baseline's distribution at each value of either side.
+
+    ``cdf_b`` and ``below_b`` are its shares up to and below the value, ``area`` is the
+    integral of the distribution function up to it, and ``rank`` numbers the
+    baseline's own values.
+    """
+    upto = Window.partitionBy().orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    points = (base.select("value", "cnt").union(counts.select("value", F.lit(0).cast("bigint")))
+              .groupBy("value").agg(F.sum("cnt").alias("nb")))
+    rows = F.sum("nb").over(upto)
+    return points.select(
+        "value", "nb", (rows / n).alias("cdf_b"), ((rows - F.col("nb")) / n).alias("below_b"),
+        ((F.col("value") * rows - F.sum(F.col("nb") * F.col("value")).over(upto)) / n).alias("area"),
+        F.count_if(F.col("nb") > 0).over(upto).alias("rank"))
+
+
+def _placed(base: DataFrame, counts: DataFrame, n: int) -> DataFrame:
+    """``counts`` with the baseline's curve, the group's size and its own distribution function."""
+    in_group = Window.partitionBy("group")
+    upto = in_group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.join(_baseline_curve(base, counts, n), "value")
+            .withColumn("n_c", F.sum("nc").over(in_group))
+            .withColumn("cdf_c", F.sum("nc").over(upto) / F.col("n_c")))
+
+
+def _ks_by_group(placed: DataFrame, n: int) -> DataFrame:
+    """Between two values of a group only the baseline's curve rises, so the gap is widest beside a value."""
+    below_c = F.col("cdf_c") - F.col("nc") / F.col("n_c")
+    gap = F.greatest(F.abs(F.col("cdf_b") - F.col("cdf_c")), F.abs(F.col("below_b") - below_c))
+    found = placed.groupBy("group").agg(F.max("n_c").alias("n_c"), F.max(gap).alias("statistic"))
+    p = kolmogorov_tail(F.sqrt(F.lit(float(n)) * F.col("n_c") / (F.col("n_c") + n)) * F.col("statistic"))
+    return found.select("group", "statistic", (p <= KS_ALPHA).alias("drift"))
+
+
+def _wasserstein_by_group(base: DataFrame, counts: DataFrame, n: int) -> DataFrame:
+    """Area between the two distribution functions, over the baseline's standard deviation.
+
+    Between neighbouring values of a group its function is a constant c, and
+    ``c * x - area(x)`` rises until the baseline's curve reaches c, then falls.  The
+    area between them is the rise plus the fall.  Only where the curve crosses c inside
+    the interval are the baseline's values in it looked up, by rank.
     """
-    ship_package(current.sparkSession)
-    base = histogram(baseline, col).orderBy("value")
-    size = base.count()
-    if size > max_baseline_values:
-        raise ValueError(f"baseline has {size} distinct values, above {max_baseline_values}")
-    bpd = base.toPandas()
-    bv = bpd["value"].to_numpy(dtype=float)
-    bc = bpd["cnt"].to_numpy(dtype=float)
-    hist = (current.where(F.col(col).isNotNull())
-            .groupBy(group, F.col(col).cast("double").alias("value"))
-            .agg(F.count(F.lit(1)).cast("double").alias("cnt")))
-    schema = hist.select(group).schema.add("drift", "boolean")
-
-    def verdict(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("value")
-        result = histogram_drift(bv, bc, pdf["value"].to_numpy(dtype=float),
-                                 pdf["cnt"].to_numpy(dtype=float))
-        return pd.DataFrame({group: [pdf[group].iloc[0]], "drift": [result]})
-
-    return hist.groupBy(group).applyInPandas(verdict, schema)
+    mean = base.agg(F.sum(F.col("cnt") * F.col("value")) / n).first()[0]
+    std = math.sqrt(base.agg(F.sum(F.col("cnt") * (F.col("value") - mean) ** 2) / n).first()[0])
+    order = Window.partitionBy("group").orderBy("value")
+    after = {f"next_{c}": F.lead(c).over(order) for c in ("value", "area", "below_b", "rank")}
+    placed = _placed(base, counts, n).withColumns({**after, "first": F.lag("value").over(order).isNull()})
+    crosses = (F.col("cdf_b") < F.col("cdf_c")) & (F.col("cdf_c") < F.col("next_below_b"))
+    inside = F.when(crosses, F.sequence(F.col("rank") + 1, F.col("next_rank")))
+    steps = (_baseline_curve(base, counts, n).where("nb > 0")
+             .select(F.col("rank").alias("step"), F.col("value").alias("x"), F.col("area").alias("area_x")))
+    start = F.col("cdf_c") * F.col("value") - F.col("area")
+    stop = F.col("cdf_c") * F.col("next_value") - F.col("next_area")
+    peaks = (placed.withColumn("start", start).withColumn("stop", stop).withColumn("step", F.explode_outer(inside))
+             .join(steps, "step", "left").groupBy("group", "value", "area", "first", "start", "stop")
+             .agg(F.max(F.col("cdf_c") * F.col("x") - F.col("area_x")).alias("peak")))
+    between = 2 * F.greatest("start", "stop", "peak") - F.col("start") - F.col("stop")
+    # Below a group's first value and above its last one only the baseline's curve counts.
+    ends = F.when(F.col("first"), F.col("area")).otherwise(0.0)
+    rest = F.when(F.col("stop").isNull(), F.col("area") + mean - F.col("value")).otherwise(between)
+    scaled = F.sum(ends + rest) / max(std, MIN_STD)
+    return (peaks.groupBy("group").agg(scaled.alias("statistic"))
+            .withColumn("drift", F.col("statistic") >= WASSERSTEIN_THRESHOLD))

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from labelwise.operators import drift
 
@@ -82,15 +83,30 @@ def test_jensen_shannon_on_large_baseline(spark):
     assert abs(row["statistic"] - math.sqrt(0.5 * kl(pb) + 0.5 * kl(pc))) < 1e-9
 
 
-def test_per_group_verdicts_agree_with_single_tests(spark):
-    rng = np.random.default_rng(3)
-    base = rng.integers(0, 80, 500).tolist()
-    groups = [("g1", v) for v in rng.integers(0, 80, 200)] + [("g2", v + 15) for v in rng.integers(0, 80, 200)]
-    cur = spark.createDataFrame([(g, int(v)) for g, v in groups], "g string, value int")
-    per = {r["g"]: r["drift"] for r in drift.drift_by_group(values(spark, base), cur, "g").collect()}
-    for g in ("g1", "g2"):
-        single = drift.ks_test(values(spark, base), cur.where(f"g = '{g}'").select("value")).first()
-        assert per[g] == single["drift"]
+@pytest.mark.parametrize("rows, spread", [(500, 80), (3000, 80), (300, 3), (3000, 4), (600, 2)])
+def test_per_group_verdicts_agree_with_single_tests(spark, rows, spread):
+    rng = np.random.default_rng(rows + spread)
+    base = values(spark, (10 * rng.integers(0, spread, rows)).tolist() + [None])
+    groups = {"same": 10 * rng.integers(0, spread, 200), "shifted": 10 * rng.integers(0, spread, 200) + 150,
+              "between": 10 * rng.integers(0, spread, 40) + 3, "one": np.array([20]), "far": np.array([-500, 5000])}
+    cur = spark.createDataFrame([(g, int(v)) for g, vs in groups.items() for v in vs] + [("same", None), (None, 20)],
+                                "g string, value int")
+    per = {r["g"]: r for r in drift.drift_by_group(base, cur, "g").collect()}
+    assert per.keys() == {*groups, None} and per[None][1:] == per["one"][1:]
+    size = base.where("value is not null")
+    kind = drift.choose_test(size.count(), size.distinct().count())
+    test, statistic = {"ks": (drift.ks_test, "statistic"), "wasserstein": (drift.wasserstein_test, "normalized"),
+                       "categorical": (drift.categorical_test, "statistic")}[kind]
+    for g in groups:
+        single = test(base, cur.where(f"g = '{g}'").select("value")).first()
+        assert per[g]["drift"] == single["drift"]
+        assert per[g]["statistic"] == pytest.approx(single[statistic], rel=1e-9, abs=1e-9)
+
+
+def test_an_empty_baseline_leaves_groups_undecided(spark):
+    cur = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "g string, value int")
+    found = drift.drift_by_group(values(spark, []), cur, "g").collect()
+    assert sorted(map(tuple, found)) == [("a", None, None), ("b", None, None)]
 
 
 def test_chi_square_with_four_degrees_of_freedom(spark):
