@@ -240,17 +240,22 @@ def label_coverage(spark: SparkSession, tables: str) -> DataFrame:
 def correction_latency(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
     """Hours from a prediction to its first correction received at or after it, per model version.
 
-    One value per dated log row with such a correction (the minimum over its
-    request's corrections, a partial aggregation per log line); then the row
-    count and approximate p50, p90 and p99 per model version.
+    One value per dated log row with such a correction; then the row count and
+    approximate p50, p90 and p99 per model version.  Log rows and corrections of a
+    request are read once from the latest to the earliest, so repeated ids do not
+    multiply.
     """
-    log = _log(spark, tables).where(F.col("timestamp").isNotNull()).select(
+    log = _log(spark, tables).where(F.col("timestamp").isNotNull() & F.col("request_id").isNotNull()).select(
         "request_id", "file_key", "line_no", "model_version", "timestamp")
     received = read_table(spark, tables, "correction_batches").where(
         F.col("request_id").isNotNull()).select("request_id", "received_at")
-    pairs = log.join(received, "request_id").where(F.col("received_at") >= F.col("timestamp"))
+    events = log.unionByName(received, allowMissingColumns=True)
+    from_now = (Window.partitionBy("request_id").orderBy(F.coalesce("timestamp", "received_at").desc())
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    pairs = (events.withColumn("first_correction", F.min("received_at").over(from_now))
+             .where(F.col("timestamp").isNotNull() & F.col("first_correction").isNotNull()))
     first = pairs.groupBy("file_key", "line_no", "model_version", "timestamp").agg(
-        F.min("received_at").alias("first_correction"))
+        F.min("first_correction").alias("first_correction"))
     hours = (F.unix_micros("first_correction") - F.unix_micros("timestamp")) / 3_600_000_000.0
     pct = F.percentile_approx(hours, [0.5, 0.9, 0.99], accuracy)
     out = first.groupBy("model_version").agg(F.count(F.lit(1)).alias("corrected"), pct.alias("p"))
