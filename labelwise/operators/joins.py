@@ -28,7 +28,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, salt_cols: list[str]
     """Equi-join on ``key`` that spreads keys holding more than ``hot_rows`` rows of ``big``.
 
     Hot keys are found with one partial count per key; there can be at most
-    ``rows / hot_rows`` of them, and more than HOT_KEY_LIMIT is refused.  Rows of
+    ``rows / hot_rows`` of them.  Up to HOT_KEY_LIMIT are broadcast; the planner
+    decides how to join more.  Rows of
     ``big`` with a hot key get a salt in ``[0, buckets)`` from a hash of
     ``salt_cols`` (deterministic, so a recomputed task gives the same rows);
     rows of ``small`` with a hot key are repeated once per salt.  Other keys
@@ -36,12 +37,9 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, salt_cols: list[str]
     """
     hot = (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > hot_rows).select(key))
-    n_hot = hot.limit(HOT_KEY_LIMIT + 1).count()
-    if n_hot > HOT_KEY_LIMIT:
-        raise ValueError(f"more than {HOT_KEY_LIMIT} keys hold over {hot_rows} rows; raise hot_rows")
-    if n_hot == 0:
+    if hot.isEmpty():
         return big.join(small, key, how)
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    hot = bounded_broadcast(hot.withColumn("_hot", F.lit(True)), HOT_KEY_LIMIT)
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(buckets))).otherwise(F.lit(0))
     big_salted = big.join(hot, key, "left").withColumn("_salt", salt.cast("long")).drop("_hot")
     replicas = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))) \
