@@ -140,6 +140,33 @@ def _current_lengths(spark: SparkSession, tables: str, as_of: str, lookback_hour
     return current_window(spark, tables, as_of, lookback_hours).select(F.col("text_len").alias("value"))
 
 
+def lengths_of_baseline(baseline: DataFrame) -> DataFrame:
+    """Text lengths of a stored baseline, from its ``text`` or else its ``text_len`` column.
+
+    A ``text_len`` that is null or not a number counts as 0, and fractions are cut off.
+    A baseline with neither column is an error.
+    """
+    if "text" in baseline.columns:
+        return baseline.select(code_points(F.col("text")).alias("value"))
+    if "text_len" in baseline.columns:
+        number = F.col("text_len").try_cast("double").try_cast("bigint")
+        return baseline.select(F.coalesce(number, F.lit(0)).alias("value"))
+    raise ValueError("the baseline has neither a text nor a text_len column")
+
+
+def drift_from_baseline(spark: SparkSession, tables: str, baseline: DataFrame, as_of: str = params.DEFAULT_AS_OF,
+                        lookback_hours: int = params.LOOKBACK_HOURS) -> DataFrame:
+    """The default drift test of the window against a stored baseline, with the baseline's size and mean length.
+
+    The baseline may hold only lengths, so that no ticket text has to be kept.
+    """
+    lengths = lengths_of_baseline(baseline)
+    size = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean")).first()
+    tested = drift.drift_summary(lengths, _current_lengths(spark, tables, as_of, lookback_hours))
+    return tested.select(F.lit(size["n"]).cast("bigint").alias("n_baseline"),
+                         F.lit(size["mean"]).cast("double").alias("mean_baseline"), "*")
+
+
 def drift_ks(spark: SparkSession, tables: str, as_of: str = params.DEFAULT_AS_OF,
              lookback_hours: int = params.LOOKBACK_HOURS) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov test of text length, baseline against the window."""

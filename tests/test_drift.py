@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from labelwise.operators import drift
+from labelwise.plans.monitoring import lengths_of_baseline
 
 
 def values(spark, xs):
@@ -121,3 +122,12 @@ def test_chi_square_with_four_degrees_of_freedom(spark):
     assert row["test"] == "chisquare" and abs(row["p_value"] - p) < 1e-12
     summary = drift.drift_summary(b, c).first()
     assert summary["total_tests"] == 1 and summary["failed_tests"] == 1 and summary["test"] == "chisquare"
+
+
+def test_lengths_of_a_stored_baseline(spark):
+    stored = spark.createDataFrame([(x,) for x in ["12", "7.9", "n/a", None, "", "NaN"]], "text_len string")
+    assert [r["value"] for r in lengths_of_baseline(stored).collect()] == [12, 7, 0, 0, 0, 0]
+    texts = spark.createDataFrame([("abc", "99"), (None, "99")], "text string, text_len string")
+    assert [r["value"] for r in lengths_of_baseline(texts).collect()] == [3, 0]
+    with pytest.raises(ValueError, match="neither"):
+        lengths_of_baseline(stored.withColumnRenamed("text_len", "size"))
