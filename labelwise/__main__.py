@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from labelwise.plans import actions, evaluation, logs, modeling, monitoring, registry, traffic
+from labelwise.plans import actions, evaluation, live_accuracy, logs, modeling, monitoring, registry, traffic
 from labelwise.plans import training_data
 
-MODULES = [training_data, logs, traffic, evaluation, registry, modeling, monitoring, actions]
+MODULES = [training_data, logs, traffic, evaluation, registry, modeling, monitoring, actions, live_accuracy]
 
 
 def jobs() -> dict:

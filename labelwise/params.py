@@ -6,6 +6,7 @@ traffic ends on 2024-04-30; pass your own values for a real run.
 """
 
 DEFAULT_AS_OF = "2024-05-01T00:00:00Z"
+PREVIOUS_VERSION_AS_OF = "2024-04-01T00:00:00Z"
 RETENTION_DAYS = 90
 LOOKBACK_HOURS = 24
 SEED = 42

@@ -72,6 +72,26 @@ def batch_predict(spark: SparkSession, tables: str, preset: str = "feedback",
     return mdl.predict(model, test).select("row_id", "text", "prediction")
 
 
+def replay_outcomes(scored: DataFrame) -> DataFrame:
+    """Per class, what a new model's ``prediction`` fixes and breaks among corrected predictions."""
+    wrong, right_now = F.col("is_misclassified"), F.col("prediction").eqNullSafe(F.col("category"))
+    counts = scored.groupBy("category").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(wrong).alias("wrong_before"),
+        F.count_if(wrong & right_now).alias("fixed"), F.count_if(~wrong & ~right_now).alias("broken"))
+    return counts.withColumn("wrong_after", F.col("wrong_before") - F.col("fixed") + F.col("broken"))
+
+
+def replay_feedback(spark: SparkSession, tables: str, preset: str = "feedback",
+                    model_dir: str | None = None) -> DataFrame:
+    """Retrain, then replay the corrected predictions held out for testing through the new model."""
+    out = model_dir or fresh_dir(spark, "model")
+    data = training_set(spark, tables).checkpoint()
+    train_rows, _ = prepare_training_rows(data.where(F.col("split") == "train"))
+    model, _ = fit_and_save(train_rows, preset, out, params.DATA_VERSION)
+    held_out = data.where((F.col("split") == "test") & (F.col("source") == "feedback"))
+    return replay_outcomes(mdl.predict(model, held_out.select("text", "category", "is_misclassified")))
+
+
 def train_evaluate(spark: SparkSession, tables: str, out_dir: str | None = None,
                    preset: str = "feedback", version: str = params.DATA_VERSION,
                    parent_run: str = params.PARENT_RUN,

@@ -72,16 +72,21 @@ def training_weight_summary(spark: SparkSession, tables: str) -> DataFrame:
 # ---- the next training set ------------------------------------------------------------
 
 def training_set(spark: SparkSession, tables: str, seed: int = params.SEED,
-                 test_fraction: float = params.TEST_FRACTION) -> DataFrame:
+                 test_fraction: float = params.TEST_FRACTION, received_before: str | None = None) -> DataFrame:
     """Golden rows with their own split plus feedback split 80/20 by class when possible.
 
     Feedback is not deduplicated against golden and repeated feedback rows stay
-    repeated.  Runs one small action (class counts) to choose the split.
+    repeated.  With ``received_before`` only earlier corrections count.  Runs one
+    small action (class counts) to choose the split.
     """
     golden = golden_tag(spark, tables).select(
         "split", F.concat(F.lit("g:"), F.col("example_id").cast("string")).alias("row_id"),
         *fb.TRAINING_COLUMNS)
-    feedback = feedback_clean(spark, tables).select(
+    corrections = corrections_normalize(spark, tables)
+    if received_before is not None:
+        corrections = corrections.where(F.col("received_at") < instant_literal(received_before))
+    pairs = fb.feedback_join(read_log_table(spark, tables, "inference_log", LOG_SCHEMA), corrections)
+    feedback = fb.feedback_clean(fb.feedback_weights(pairs)).select(
         fb.feedback_row_id().alias("row_id"), *fb.TRAINING_COLUMNS)
     split_feedback = assign_split(feedback, "row_id", "category", strategy="adaptive",
                                   seed=seed, test_fraction=test_fraction, materialize=True)
@@ -108,6 +113,32 @@ def snapshot_write(spark: SparkSession, tables: str, snapshot_root: str | None =
     return read_snapshot(spark, root, "latest").select("version", *TRAINING_SET_COLUMNS)
 
 
+def compare_training_sets(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows whose number in the train or test side differs between two training sets.
+
+    One row per (row_id, split): 'added' if the row is new, 'removed' if it is gone from
+    both sides, else 'moved'.  Both sets are counted in one aggregation by row.
+    """
+    rows = before.select("row_id", "split", "source", "category", F.lit("before").alias("version")).unionAll(
+        after.select("row_id", "split", "source", "category", F.lit("after").alias("version")))
+    versions, splits = ("before", "after"), ("train", "test")
+    counted = rows.groupBy("row_id").agg(
+        F.max("source").alias("source"), F.max("category").alias("category"),
+        *(F.count_if((F.col("version") == v) & (F.col("split") == s)).alias(f"{s}_{v}") for v in versions for s in splits))
+    change = (F.when(F.col("train_before") + F.col("test_before") == 0, "added")
+              .when(F.col("train_after") + F.col("test_after") == 0, "removed").otherwise("moved"))
+    sides = F.array(*(F.struct(F.lit(s).alias("split"), F.col(f"{s}_before").alias("rows_before"),
+                               F.col(f"{s}_after").alias("rows_after")) for s in splits))
+    return (counted.select("row_id", "source", "category", change.alias("change"), F.inline(sides))
+            .where("rows_before != rows_after")
+            .select("row_id", "split", "source", "category", "change", "rows_before", "rows_after"))
+
+
+def training_set_changes(spark: SparkSession, tables: str, since: str = params.PREVIOUS_VERSION_AS_OF) -> DataFrame:
+    """What the corrections received from ``since`` on change in the training set."""
+    return compare_training_sets(training_set(spark, tables, received_before=since), training_set(spark, tables))
+
+
 def source_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     """Training-set rows per split and source, null source as its own group."""
     return training_set(spark, tables).groupBy("split", "source").agg(

@@ -2,9 +2,12 @@
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from labelwise.operators import metrics as M
 from labelwise.operators import model as mdl
+from labelwise.plans import modeling
+from labelwise.plans.training_data import training_set
 
 # Six made-up tickets in three classes; one class carries weight 2.
 SMOKE = [("cannot log in to my account", "login", 1.0), ("password reset link broken", "login", 1.0),
@@ -28,6 +31,24 @@ def test_fit_reaches_floor_unweighted_and_weighted(spark):
     assert weighted_f1(mdl.train(rows, "balanced"), rows) >= 0.70
 
 
+def test_replay_counts_fixed_and_broken_predictions(spark):
+    rows = [("login", True, "login"), ("login", True, "billing"), ("login", False, "login"),
+            ("login", False, "billing"), ("login", False, "billing"), ("delivery", True, "delivery")]
+    scored = spark.createDataFrame(rows, "category string, is_misclassified boolean, prediction string")
+    assert {tuple(r) for r in modeling.replay_outcomes(scored).collect()} == {
+        ("login", 5, 2, 1, 2, 3), ("delivery", 1, 1, 1, 0, 0)}
+    assert modeling.replay_outcomes(scored.limit(0)).count() == 0
+
+
+def test_replay_scores_the_held_out_feedback_rows(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    found = modeling.replay_feedback(spark, tables).collect()
+    held_out = training_set(spark, tables).where("split = 'test' AND source = 'feedback'")
+    assert {(r.category, r.rows, r.wrong_before) for r in found} == {
+        tuple(r) for r in held_out.groupBy("category").agg(F.count("*"), F.count_if("is_misclassified")).collect()}
+    assert all(r.wrong_after == r.wrong_before - r.fixed + r.broken for r in found)
+
+
 def test_objective_matches_numpy(spark):
     rows = smoke_rows(spark)
     preset = mdl.Preset("check", 100, 2.0, 500, "sample", tol=1e-10)

@@ -1,13 +1,17 @@
 """Readers and writers: CSV, snapshots, raw zone, baselines and JSON-lines logs.
 All rows are made up for the tests."""
 
+import datetime as dt
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from labelwise.plans.logs import copy_to_raw_zone, read_baseline
 from labelwise.sources.csv import read_csv, write_csv
-from labelwise.sources.logs import append_prediction_log, scan_prediction_log
+from labelwise.sources.logs import append_prediction_log, compact_prediction_log, scan_prediction_log
 from labelwise.sources.snapshots import SnapshotNotFound, read_snapshot, write_snapshot
+from labelwise.tables import LOG_SCHEMA
 
 GOLDEN = "example_id bigint, split string, text string, category string"
 
@@ -70,6 +74,31 @@ def test_prediction_log_round_trip(spark, tmp_root):
     assert scan_prediction_log(spark, f"{tmp_root}/absent").count() == 0
 
 
+def test_compaction_keeps_each_log_line_once(spark, tmp_root):
+    """Made-up log lines: awkward texts, a line delivered twice, and equal texts on different lines."""
+    texts = ["a\nb", "", "  ", None, "same", "same", "é\u2028x", "tail "]
+    rows = [(f"r{i}", None if i == 3 else dt.datetime(2024, 1, 1, 2, 3, 4, 567891), "m", "1", text, None,
+             f"2024-01-0{1 + i % 2}", f"f{i}", 1) for i, text in enumerate(texts)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    for _ in range(2):
+        append_prediction_log(log.repartition(6), f"{tmp_root}/log")
+    # What a crashed run leaves behind: some files, but no success marker.
+    crashed = pathlib.Path(tmp_root, "compact", "attempt=1", "log_date=2024-01-01")
+    crashed.mkdir(parents=True)
+    (crashed / "part-0.json").write_text('{"request_id": "left over", "file_key": "f0", "line_no": 1}\n')
+
+    want = sorted(map(tuple, log.collect()), key=str)
+    for _ in range(2):
+        found = compact_prediction_log(spark, f"{tmp_root}/log", f"{tmp_root}/compact")
+        assert found.columns == log.columns
+        assert sorted(map(tuple, found.collect()), key=str) == want
+        assert len(found.inputFiles()) == 2
+
+    small = compact_prediction_log(spark, f"{tmp_root}/log", f"{tmp_root}/tiny", file_bytes=1)
+    assert sorted(map(tuple, small.collect()), key=str) == want
+    assert len(small.inputFiles()) <= len(list(pathlib.Path(tmp_root, "log").glob("*/*.json")))
+
+
 def test_capture_folder_scan_by_file_time(spark, tmp_root):
     import datetime as dt
     import os
