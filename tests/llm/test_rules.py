@@ -58,6 +58,17 @@ def test_questions_are_found_with_other_parameters(spark):
     assert decontamination.contaminated(docs, items.where(F.lit(False))).count() == 0
 
 
+def test_questions_are_found_with_inserted_and_deleted_words(spark):
+    """The texts are made up for the test."""
+    words = QUESTION.split()
+    texts = [" ".join(words[:i] + ["really"] + words[i:]) for i in range(len(words))]
+    texts += [" ".join(words[:10] + words[11:]), QUESTION.replace("Anna", "Mary Ann"), " ".join(words[:8] + ["x"] * 30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    found = {r.doc for r in decontamination.contaminated(docs, items).collect()}
+    assert found == set(range(len(texts) - 1))
+
+
 def test_url_rules_and_held_out_model_verdicts(spark):
     """URLs are made up; no rule covers the ``.site`` hosts that the models judge."""
     rows = [(i, f"https://{name}-{i}.{end}/{path}/{i}") for i in range(300)
