@@ -69,6 +69,18 @@ def test_questions_are_found_with_inserted_and_deleted_words(spark):
     assert found == set(range(len(texts) - 1))
 
 
+def test_questions_whose_sentences_start_with_a_name_are_found_with_other_names(spark):
+    """The texts are made up for the test."""
+    question = ("Tom has 15 apples and 4 pears. Tom gives 3 apples to his sister. Tom then buys 8 more pears. "
+                "How many fruits does Tom have now?")
+    changed = question.replace("Tom", "Peter").replace("15", "20")
+    texts = [question, changed, f"So {changed}", changed.replace("Peter then", "Anna then")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = {r.doc: r.verbatim for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {0: True, 1: False, 2: False}
+
+
 def test_url_rules_and_held_out_model_verdicts(spark):
     """URLs are made up; no rule covers the ``.site`` hosts that the models judge."""
     rows = [(i, f"https://{name}-{i}.{end}/{path}/{i}") for i in range(300)
