@@ -81,6 +81,18 @@ def test_questions_whose_sentences_start_with_a_name_are_found_with_other_names(
     assert found == {0: True, 1: False, 2: False}
 
 
+def test_questions_without_a_template_window_are_found_as_exact_copies(spark):
+    """The texts are made up for the test."""
+    questions = ["What is the capital of France?",
+                 "Add 3.5 4 12 9 7 2 8 and 1.", "法国的首都是哪里?", "小明有5个苹果,吃了2个,还剩几个?", "", None]
+    texts = [f"Quiz. {questions[0]} Paris.", f"Sum: {questions[1]} 35.5",
+             f"问题。{questions[2]}巴黎。", f"问题。{questions[3]}三个。", "What is the capital of Spain?", "Add 35 4 12 9 7 2 8 and 1.", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {(r.doc, r.item) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {(i, i) for i in range(4)}
+
+
 def test_url_rules_and_held_out_model_verdicts(spark):
     """URLs are made up; no rule covers the ``.site`` hosts that the models judge."""
     rows = [(i, f"https://{name}-{i}.{end}/{path}/{i}") for i in range(300)
