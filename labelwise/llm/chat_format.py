@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelwise.llm.staging import frame_of
 from labelwise.session import ship_package
 
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -96,11 +97,11 @@ def format_turns(messages: DataFrame, conversation: str = "conv_id", turn: str =
                 head = START + "".join(_ROLE_ESCAPES.get(c, c) for c in who) + "\n"
                 text = visitor.close()
                 span = (len(head), len(head) + len(text)) if who == "assistant" else (0, 0)
-                out.append((conv, at, head + text + END, *span, visitor.attachments))
-            frame = pd.DataFrame(out, columns=["conv_id", "turn", "formatted", "loss_start", "loss_stop", "attachments"])
-            yield frame.astype({"conv_id": "Int64", "turn": "Int64"})
+                out.append((conv and int(conv), at and int(at), head + text + END, *span, visitor.attachments))
+            yield frame_of(out, ["conv_id", "turn", "formatted", "loss_start", "loss_stop", "attachments"],
+                           {"conv_id", "turn", "loss_start", "loss_stop"})
 
-    rows_in = messages.select(F.col(conversation).cast("long").alias("c"), F.col(turn).cast("long").alias("t"),
+    rows_in = messages.select(_exact(F.col(conversation)).alias("c"), _exact(F.col(turn)).alias("t"),
                               F.col(role).alias("r"), F.col(parts).cast(PARTS).alias("p"))
     return rows_in.mapInPandas(rows, "conv_id long, turn long, formatted string, loss_start int, loss_stop int, "
                                      f"attachments {ATTACHMENTS}")
@@ -112,6 +113,11 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return re.sub(r"\\[\\nl]", lambda m: _ROLE_PLAIN[m[0]], head), unescape(text)
 
 
+def _exact(number: Column) -> Column:
+    """Integers as text: pandas would round those above 2^53 in a column with missing values."""
+    return number.cast("long").cast("string")
+
+
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted turns back, conversation by conversation, and sum them up.
 
@@ -125,7 +131,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         for frame in frames:
             out = []
             for conv, text, start, stop in zip(frame["conv_id"], frame["formatted"], frame["loss_start"], frame["loss_stop"]):
-                conv = None if pd.isna(conv) else int(conv)
+                conv = conv and int(conv)
                 if not started or conv != current:
                     if started:
                         out.append((current, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars))
@@ -141,11 +147,12 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             yield _summary([(current, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)])
 
     ordered = (formatted.select("conv_id", "turn", "formatted", "loss_start", "loss_stop")
-               .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted"))
+               .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
+               .withColumn("conv_id", _exact(F.col("conv_id"))))
     return ordered.mapInPandas(rows, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                                      "loss_sha256 string, formatted_chars long")
 
 
 def _summary(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-    return frame.astype({"conv_id": "Int64"})
+    return frame_of(rows, ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"],
+                    {"conv_id", "n_turns", "loss_chars", "formatted_chars"})

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from labelwise.llm.components import components
 from labelwise.llm.shingles import mixed, shingle_set
-from labelwise.llm.staging import row_key, small_side, staged
+from labelwise.llm.staging import frame_of, row_key, small_side, staged
 from labelwise.session import ship_package
 from labelwise.tables import read_table
 
@@ -96,7 +96,7 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                     out.append((doc, len(shingles), _node(shingles), *signature(shingles)))
                 else:
                     out.append((doc, 0, None, None, None))
-            yield pd.DataFrame(out, columns=["doc", "n_shingles", "node", "bits", "bands"]).astype({"node": "Int64"})
+            yield frame_of(out, ["doc", "n_shingles", "node", "bits", "bands"], {"doc", "n_shingles", "node"})
 
     return docs.mapInPandas(rows, SIGNATURES)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +41,10 @@ def let(value: Column, body) -> Column:
 def row_key(id_col: str, text_col: str) -> Column:
     """A non-null integer key: the id, or a hash of the text where the id is null."""
     return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(F.lit("no id"), F.col(text_col)))
+
+
+def frame_of(rows: list[tuple], columns: list[str], integers: Collection[str]) -> pd.DataFrame:
+    """``rows`` as a frame whose ``integers`` columns keep all 64 bits beside missing values."""
+    values = zip(*rows) if rows else ((),) * len(columns)
+    return pd.DataFrame({name: pd.array(list(column), "Int64") if name in integers else pd.Series(list(column), dtype=object)
+                         for name, column in zip(columns, values)})

@@ -8,14 +8,15 @@ The reader streams the files and keeps one record at a time.
 
 from __future__ import annotations
 
+from base64 import b32encode
 from collections.abc import Iterator
+from hashlib import sha1
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.llm.capture_index import merged_index
-from labelwise.llm.staging import small_side, staged
+from labelwise.llm.staging import frame_of, small_side, staged
 from labelwise.session import fresh_dir, ship_package
 from labelwise.tables import read_table
 
@@ -103,7 +104,10 @@ def records(pieces: Iterator[tuple[str, str]]) -> Iterator[tuple[str, int, dict[
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives below ``path``; lengths and digests are of the full payload."""
+    """One row per record of the archives below ``path``; lengths and digests are of the full payload.
+
+    A stored payload that does not have its stated length and digest is an error.
+    """
     ship_package(spark)
 
     def rows(frames):
@@ -113,10 +117,12 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
         number = lambda urn: int(digits) if (digits := urn[10:-1]) else None
         out = []
-        for archive, offset, head, _ in records(pieces()):
+        for archive, offset, head, block in records(pieces()):
             refers = head.get("WARC-Refers-To")
-            out.append((url_key(head["WARC-Target-URI"]), head["WARC-Date"], number(head["WARC-Record-ID"]),
-                        int(head["X-Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:"),
+            stated = (int(head["X-Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:"))
+            if head["WARC-Type"] == "response" and stated != (len(block), b32encode(sha1(block).digest()).decode()):
+                raise ValueError(f"damaged payload in {archive} at {offset}: {head['WARC-Record-ID']}")
+            out.append((url_key(head["WARC-Target-URI"]), head["WARC-Date"], number(head["WARC-Record-ID"]), *stated,
                         head["WARC-Type"], number(refers) if refers else None, archive, offset))
             if len(out) == 10_000:
                 yield captures(out)
@@ -124,7 +130,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         yield captures(out)
 
     names = [c.split()[0] for c in CAPTURES.split(", ")]
-    captures = lambda out: pd.DataFrame(out, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+    captures = lambda out: frame_of(out, names, {"page_id", "payload_bytes", "refers_to", "offset"})
     text = spark.read.option("lineSep", BLANK_LINE).text(path)
     return text.select(F.col("_metadata.file_name").alias("archive"), "value").mapInPandas(rows, CAPTURES)
 

@@ -51,6 +51,13 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc: (r.n_shingles, r.component) for r in found} == {i: (len(sets[i]), group[i]) for i, _ in rows}
 
 
+def test_links_survive_texts_without_words_in_the_same_partition(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(1, text), (2, None), (3, text.replace("w100 ", "changed ")), (4, ""), (5, "alone")]
+    found = near_duplicates.near_duplicate_groups(_frame(spark, rows).coalesce(1)).collect()
+    assert {r.doc: r.component for r in found} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5}
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = _corpus()
     docs = _frame(spark, rows + rows[:3] + [(None, rows[0][1])])

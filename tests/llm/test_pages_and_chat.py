@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from labelwise.llm import block_labeller, chat_format, main_text, web_archive
@@ -43,6 +44,19 @@ def test_archives_read_back(spark):
     assert merged_index(captures.where(F.lit(False)), ["url_key", "captured_at"]).count() == 0
 
 
+def test_archives_keep_large_ids_and_refuse_damaged_payloads(spark):
+    big, path = 2 ** 60 + 7, fresh_dir(spark, "archives")
+    pages = spark.createDataFrame([(big, "http://a.org/", "same"), (big + 1, "http://a.org/b", "same"), (None, None, "same")],
+                                  "page_id long, url string, html string")
+    web_archive.write_archives(pages.coalesce(1), path)
+    found = {(r.page_id, r.refers_to) for r in web_archive.read_captures(spark, path).collect()}
+    assert found == {(big, None), (big + 1, big), (None, None)}
+    lines = spark.read.option("lineSep", web_archive.BLANK_LINE).text(path)
+    lines.select(F.regexp_replace("value", "^same$", "lame")).write.option("lineSep", web_archive.BLANK_LINE).text(path + "-damaged")
+    with pytest.raises(Exception, match="damaged payload"):
+        web_archive.read_captures(spark, path + "-damaged").collect()
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(1)
     for k in range(9):
@@ -70,3 +84,12 @@ def test_chat_turns_read_back(spark):
     sums = {r.conv_id: r for r in chat_format.conversation_digests(turns).collect()}
     assert (sums[1].n_turns, sums[1].loss_chars, sums[2].loss_chars) == (4, len(texts[1]), 0)
     assert chat_format.conversation_digests(turns.where(F.lit(False))).count() == 0
+
+
+def test_chat_keeps_large_conversation_ids_beside_missing_ones(spark):
+    """The conversations are made up."""
+    big = 2 ** 60 + 7
+    rows = [(big, 0, "user", "a"), (None, 0, "user", "b"), (big, 1, "assistant", "c")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    turns = chat_format.format_turns(messages.withColumn("parts", chat_format.text_part(F.col("text"))))
+    assert {(r.conv_id, r.n_turns) for r in chat_format.conversation_digests(turns).collect()} == {(big, 2), (None, 1)}
