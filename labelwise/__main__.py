@@ -15,9 +15,9 @@ import inspect
 import sys
 
 from labelwise.plans import actions, evaluation, live_accuracy, logs, modeling, monitoring, registry, traffic
-from labelwise.plans import training_data
+from labelwise.plans import retraining, training_data
 
-MODULES = [training_data, logs, traffic, evaluation, registry, modeling, monitoring, actions, live_accuracy]
+MODULES = [training_data, logs, traffic, evaluation, registry, modeling, retraining, monitoring, actions, live_accuracy]
 
 
 def jobs() -> dict:

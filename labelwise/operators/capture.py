@@ -25,7 +25,12 @@ PARSED_COLUMNS = ["file_key", "line_no", "event_time", "text", "text_len", "pred
 
 
 def _parse_text(df: DataFrame, source: str, prefix: str) -> DataFrame:
-    """Adds ``<prefix>_s`` (the stripped text) and ``<prefix>_v`` (its JSON object, else null)."""
+    """Adds ``<prefix>_s`` (the stripped text) and ``<prefix>_v`` (its JSON object, else null).
+
+    Of a key that an object repeats, the last value counts.  Spark takes that from the
+    session's settings; by default it would reject the object.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stripped = f"{prefix}_s"
     df = df.withColumn(stripped, strip_unicode(F.col(source)))
     s = F.col(stripped)

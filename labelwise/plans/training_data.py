@@ -250,9 +250,12 @@ def retained_log(log: DataFrame, as_of: str = params.DEFAULT_AS_OF,
 
 
 def retention_filter(spark: SparkSession, tables: str, as_of: str = params.DEFAULT_AS_OF) -> DataFrame:
-    """Prediction-log rows of the last 90 days before the run date, undated rows kept."""
+    """Prediction-log rows of the last 90 days before the run date, undated rows kept.
+
+    Without a log there are none.
+    """
     use_utc(spark)
-    return retained_log(read_table(spark, tables, "inference_log"), as_of)
+    return retained_log(read_log_table(spark, tables, "inference_log", LOG_SCHEMA), as_of)
 
 
 def refresh_pool(spark: SparkSession, tables: str, as_of: str = params.DEFAULT_AS_OF,

@@ -4,28 +4,27 @@ Layout under a snapshot root::
 
     versions/<version>/<attempt>/split=train/*.parquet
     versions/<version>/<attempt>/split=test/*.parquet
-    _pointers/*.json        one row per commit: (name, target, seq)
+    _commits/*.json        one commit per write: version and attempt
 
 Every write goes to a fresh attempt folder, so a failed write never touches
-data that readers see.  Only after the data job succeeds is one pointer commit
-appended, naming the version's new attempt and moving 'latest' to the version.
-Readers follow the newest commit for a name, so rewriting a version replaces
-it for every reader, and nothing written earlier is deleted.
+data that readers see.  Only after the data job succeeds is one commit appended,
+naming the version and its new attempt.  'latest' is the version of the newest
+commit.  Readers follow the newest commit of a version, so rewriting a version
+replaces it for every reader, and nothing written earlier is deleted.  Commits are
+numbered, so writers on machines with different clocks agree on their order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwise.session import path_exists
+from labelwise.sources.commits import CommitLog
 
 LATEST = "latest"
-_POINTER_SCHEMA = "name string, kind string, target string, seq long"
 
 
 class SnapshotNotFound(LookupError):
@@ -50,57 +49,29 @@ def write_snapshot(df: DataFrame, root: str, version: str, split_col: str = "spl
     Returns the attempt folder.  Reads through 'latest' or the version name see
     the new rows only after this returns.
     """
-    spark = df.sparkSession
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    attempt = uuid.uuid4().hex
     path = f"{root.rstrip('/')}/versions/{version}/{attempt}"
     df.write.partitionBy(split_col).parquet(path)
-    seq = time.time_ns()
-    commit = spark.createDataFrame(
-        [(version, "version", attempt, seq), (LATEST, "latest", version, seq)], _POINTER_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_pointers")
+    CommitLog(df.sparkSession, root).append({"version": version, "attempt": attempt})
     return path
 
 
-def _pointers(spark: SparkSession, root: str) -> list:
-    """All pointer commits, read once: two small rows per write of a version."""
-    path = f"{root.rstrip('/')}/_pointers"
-    if not path_exists(spark, path):
-        return []
-    return spark.read.schema(_POINTER_SCHEMA).json(path).collect()
-
-
-def _newest_target(pointers: list, name: str) -> str | None:
-    rows = [r for r in pointers if r["name"] == name]
-    if not rows:
-        return None
-    return max(rows, key=lambda r: (r["seq"], r["target"]))["target"]
-
-
-def resolve_snapshot(spark: SparkSession, root: str, selector: str,
-                     pointers: list | None = None) -> str:
-    """The version a selector names: an exact version, 'latest', or the greatest with a prefix."""
-    pointers = _pointers(spark, root) if pointers is None else pointers
-    versions = {r["name"] for r in pointers if r["kind"] == "version"}
-    if selector == LATEST:
-        version = _newest_target(pointers, LATEST)
-    elif selector in versions:
-        version = selector
-    else:
-        matching = [v for v in versions if v.startswith(selector)]
-        version = max(matching) if matching else None
-    if not version:
+def _find(log: CommitLog, root: str, selector: str) -> dict:
+    """The commit that a selector names: an exact version, 'latest', or the greatest with a prefix."""
+    found = log.newest() if selector == LATEST else log.newest(version=selector)
+    if found is None:
+        matching = {e["version"] for e in log.newest_first() if e["version"].startswith(selector)}
+        found = log.newest(version=max(matching)) if matching else None
+    if found is None:
         raise SnapshotNotFound(f"no snapshot version matches {selector!r} under {root}")
-    return version
+    return found
 
 
 def read_snapshot(spark: SparkSession, root: str, selector: str = LATEST,
                   split_col: str = "split") -> DataFrame:
     """Rows of the selected version, with a ``version`` column holding its name."""
-    pointers = _pointers(spark, root)
-    version = resolve_snapshot(spark, root, selector, pointers)
-    attempt = _newest_target(pointers, version)
-    if attempt is None:
-        raise SnapshotNotFound(f"version {version!r} has no committed data under {root}")
-    df = spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{attempt}")
+    found = _find(CommitLog(spark, root), root, selector)
+    version = found["version"]
+    df = spark.read.parquet(f"{root.rstrip('/')}/versions/{version}/{found['attempt']}")
     rest = [c for c in df.columns if c != split_col]
     return df.select(F.lit(version).alias("version"), split_col, *rest)

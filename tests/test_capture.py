@@ -31,6 +31,13 @@ def test_empty_object(spark):
     assert (row["event_time"], row["text"], row["text_len"], row["pred_label"]) == ("", "", 0, "unknown")
 
 
+def test_repeated_keys_keep_the_last_value(spark):
+    line = '{"eventTime": "a", "eventTime": "b", "endpointInput": {"data": "{\\"inputs\\": [1], \\"inputs\\": [2]}"}}'
+    for parse in (cap.parse_capture, cap.parse_capture_legacy):
+        row = parse(lines(spark, [line])).first()
+        assert (row["event_time"], row["text"]) == ("b", "2")
+
+
 def test_decode(spark):
     rows = cap.decode_capture(lines(spark, [
         envelope("aGk=", "aGk=", "base64", "JSON"), envelope("a$Gk=", b64("x"), "Base64"),
