@@ -14,10 +14,11 @@ import argparse
 import inspect
 import sys
 
-from labelwise.plans import actions, evaluation, live_accuracy, logs, modeling, monitoring, registry, traffic
+from labelwise.plans import actions, evaluation, feature_drift, labelling, live_accuracy, logs, modeling, monitoring, registry, traffic
 from labelwise.plans import retraining, training_data
 
-MODULES = [training_data, logs, traffic, evaluation, registry, modeling, retraining, monitoring, actions, live_accuracy]
+MODULES = [training_data, logs, traffic, evaluation, registry, modeling, retraining, monitoring, actions, feature_drift, labelling,
+           live_accuracy]
 
 
 def jobs() -> dict:

@@ -1,9 +1,9 @@
 """Drift tests of one feature between a baseline sample and a current sample.
 
 All tests work on histograms (one row per distinct value and side), never on
-raw rows: the raw rows are counted with a partial aggregation, and only the
-joint histogram, whose size is the number of distinct values, goes through the
-cumulative window.
+raw rows: the raw rows are counted with a partial aggregation.  The running sums
+over the joint histogram are split by ranges of values, so a feature may have very
+many distinct values.
 
 Test choice follows the usual defaults for a numeric column: more than five
 distinct baseline values and at most 1,000 baseline rows use two-sample
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwise.functions.stats import chi2_tail, kolmogorov_tail, normal_two_sided
+from labelwise.operators.running import running_sums
 from labelwise.session import checkpoint_root, ship_package
 
 KS_ALPHA = 0.05
@@ -41,23 +42,28 @@ def histogram(values: DataFrame, col: str = "value") -> DataFrame:
 
 
 def joint_histogram(baseline: DataFrame, current: DataFrame, col: str = "value") -> DataFrame:
-    """value, n_b, n_c counts and the two cumulative distribution functions at each value."""
+    """Counts nb and nc of each value on both sides, with the curves of ``with_curves``."""
     b = histogram(baseline, col).withColumnRenamed("cnt", "nb")
     c = histogram(current, col).withColumnRenamed("cnt", "nc")
-    joint = b.join(c, "value", "full").na.fill(0, ["nb", "nc"])
-    everything = Window.partitionBy()
-    upto = Window.partitionBy().orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return (joint.withColumn("tot_b", F.sum("nb").over(everything))
-            .withColumn("tot_c", F.sum("nc").over(everything))
-            .withColumn("cdf_b", F.try_divide(F.sum("nb").over(upto), F.col("tot_b")))
-            .withColumn("cdf_c", F.try_divide(F.sum("nc").over(upto), F.col("tot_c")))
-            .withColumn("next_value", F.lead("value").over(Window.partitionBy().orderBy("value"))))
+    return with_curves(b.join(c, "value", "full").na.fill(0, ["nb", "nc"]))
+
+
+def with_curves(joint: DataFrame, *by: str) -> DataFrame:
+    """Adds both sides' sizes, distribution functions and the baseline's mean, per group of ``by``."""
+    placed = running_sums(joint.withColumn("mass", F.col("nb") * F.col("value")), [*by], "value", ["nb", "nc", "mass"])
+    return placed.withColumns({
+        "tot_b": F.col("nb_total"), "tot_c": F.col("nc_total"), "mean_b": F.try_divide("mass_total", "nb_total"),
+        "cdf_b": F.try_divide("nb_upto", "nb_total"), "cdf_c": F.try_divide("nc_upto", "nc_total")})
 
 
 def ks_test(baseline: DataFrame, current: DataFrame, col: str = "value") -> DataFrame:
     """One row: n_baseline, n_current, statistic, p_value (asymptotic), drift."""
-    joint = joint_histogram(baseline, current, col)
-    agg = joint.agg(
+    return ks_result(joint_histogram(baseline, current, col))
+
+
+def ks_result(joint: DataFrame, *by: str) -> DataFrame:
+    """The Kolmogorov-Smirnov test on a joint histogram, one row for each group of ``by``."""
+    agg = joint.groupBy(*by).agg(
         F.max("tot_b").alias("n_b"), F.max("tot_c").alias("n_c"),
         F.max(F.abs(F.col("cdf_b") - F.col("cdf_c"))).alias("d"))
     n_b = F.coalesce(F.col("n_b"), F.lit(0)).cast("bigint")
@@ -66,7 +72,7 @@ def ks_test(baseline: DataFrame, current: DataFrame, col: str = "value") -> Data
     lam = F.sqrt(n_b.cast("double") * n_c / (n_b + n_c)) * F.col("d")
     p = kolmogorov_tail(F.when(valid, lam))
     return agg.select(
-        n_b.alias("n_baseline"), n_c.alias("n_current"),
+        *by, n_b.alias("n_baseline"), n_c.alias("n_current"),
         F.when(valid, F.col("d")).alias("statistic"),
         F.when(valid, p).alias("p_value"),
         F.when(valid, p <= KS_ALPHA).alias("drift"))
@@ -74,11 +80,13 @@ def ks_test(baseline: DataFrame, current: DataFrame, col: str = "value") -> Data
 
 def wasserstein_test(baseline: DataFrame, current: DataFrame, col: str = "value") -> DataFrame:
     """One row: n_baseline, n_current, distance, normalized distance, drift."""
-    joint = joint_histogram(baseline, current, col)
+    return wasserstein_result(joint_histogram(baseline, current, col))
+
+
+def wasserstein_result(joint: DataFrame, *by: str) -> DataFrame:
+    """The normalized Wasserstein distance on a joint histogram, one row for each group of ``by``."""
     step = F.coalesce(F.col("next_value") - F.col("value"), F.lit(0)).cast("double")
-    mean_b = F.try_divide(F.sum(F.col("nb") * F.col("value")).over(Window.partitionBy()), F.col("tot_b"))
-    joint = joint.withColumn("mean_b", mean_b)
-    out = joint.agg(
+    out = joint.groupBy(*by).agg(
         F.max("tot_b").alias("n_b"), F.max("tot_c").alias("n_c"),
         F.sum(F.abs(F.col("cdf_b") - F.col("cdf_c")) * step).alias("dist"),
         F.sqrt(F.try_divide(F.sum(F.col("nb") * (F.col("value") - F.col("mean_b")) ** 2),
@@ -88,7 +96,7 @@ def wasserstein_test(baseline: DataFrame, current: DataFrame, col: str = "value"
     valid = (n_b > 0) & (n_c > 0)
     norm = F.col("dist") / F.greatest(F.coalesce(F.col("std"), F.lit(0.0)), F.lit(MIN_STD))
     return out.select(
-        n_b.alias("n_baseline"), n_c.alias("n_current"),
+        *by, n_b.alias("n_baseline"), n_c.alias("n_current"),
         F.when(valid, F.col("dist")).alias("distance"),
         F.when(valid, norm).alias("normalized"),
         F.when(valid, norm >= WASSERSTEIN_THRESHOLD).alias("drift"))
@@ -101,10 +109,10 @@ def categorical_test(baseline: DataFrame, current: DataFrame, col: str = "value"
     """
     b = histogram(baseline, col).withColumnRenamed("cnt", "nb")
     c = histogram(current, col).withColumnRenamed("cnt", "nc")
-    return _categorical(b.join(c, "value", "full").na.fill(0, ["nb", "nc"]))
+    return categorical_result(b.join(c, "value", "full").na.fill(0, ["nb", "nc"]))
 
 
-def _categorical(joint: DataFrame, *by: str) -> DataFrame:
+def categorical_result(joint: DataFrame, *by: str) -> DataFrame:
     """The categorical test on counts nb and nc per value, one row for each group of ``by``."""
     ship_package(joint.sparkSession)
     everything = Window.partitionBy(*by)
@@ -197,7 +205,7 @@ def drift_by_group(baseline: DataFrame, current: DataFrame, group: str, col: str
         expected = counts.select("group").distinct().select("group", F.inline(known)).withColumn("nc", F.lit(0))
         joint = (expected.unionByName(counts.withColumn("nb", F.lit(0))).groupBy("group", "value")
                  .agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc")))
-        tested = _categorical(joint, "group")
+        tested = categorical_result(joint, "group")
     elif kind == "ks":
         tested = _ks_by_group(_placed(base, counts, size["n"]), size["n"])
     else:

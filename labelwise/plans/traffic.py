@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelwise import params
@@ -102,3 +102,47 @@ def inference_log_write(spark: SparkSession, tables: str, log_root: str | None =
     return scan_prediction_log(spark, root, extra_columns=["seq"]).select(
         "seq", "request_id", "timestamp", "model_name", "model_version", "input_text",
         "predicted_category", "log_date")
+
+
+# ---- latency over any span of days ----------------------------------------------------
+
+#: Size of a day's quantile sketch; ranks are then within about 0.2 % of the span's requests.
+SKETCH_SIZE = 2_000
+
+
+def store_latency_summaries(requests: DataFrame, root: str) -> None:
+    """Append one small summary per UTC day: number of requests, slowest one, and a quantile sketch.
+
+    Requests without a latency are left out.  A day's later requests can be appended on their
+    own; readers merge a day's summaries.
+    """
+    timed = requests.where(F.col("latency_s").isNotNull() & ~F.isnan("latency_s"))
+    (timed.groupBy(utc_date(F.col("sent_at")).alias("day"))
+     .agg(F.count(F.lit(1)).alias("requests"), F.max("latency_s").alias("slowest"),
+          F.kll_sketch_agg_double("latency_s", SKETCH_SIZE).alias("sketch"))
+     .write.mode("append").parquet(root))
+
+
+def latency_by_span(summaries: DataFrame) -> DataFrame:
+    """Requests, slowest and approximate p50, p95 and p99 of every span of days, from summaries alone.
+
+    A running merge per first day: each span adds one day to the one before.  The sketches'
+    error does not grow by merging.
+    """
+    days = summaries.groupBy("day").agg(F.sum("requests").alias("requests"), F.max("slowest").alias("slowest"),
+                                        F.kll_merge_agg_double("sketch").alias("sketch"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    spans = days.withColumn("first_days", F.collect_list("day").over(upto)).withColumn("first_day", F.explode("first_days"))
+    span = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    merged = spans.select("first_day", F.col("day").alias("last_day"), F.sum("requests").over(span).alias("requests"),
+                          F.max("slowest").over(span).alias("slowest"), F.kll_merge_agg_double("sketch").over(span).alias("sketch"))
+    points = F.kll_sketch_get_quantile_double("sketch", F.array(*map(F.lit, (0.5, 0.95, 0.99))))
+    return merged.withColumn("p", points).select(
+        "first_day", "last_day", "requests", "slowest", *(F.col("p")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))))
+
+
+def latency_history(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Store daily latency summaries of the request log and report every span of days from them."""
+    root = out_dir or fresh_dir(spark, "latency-summaries")
+    store_latency_summaries(_requests(spark, tables), root)
+    return latency_by_span(spark.read.parquet(root))
