@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelwise.functions.text import has_visible_char
-from labelwise.operators.joins import salted_join
+from labelwise.operators.joins import heavy_hitters, keys_above, salted_join
 
 TRAINING_COLUMNS = ["text", "category", "source", "sample_weight", "is_misclassified"]
 
@@ -79,21 +79,19 @@ def feedback_join(inference: DataFrame, normalized: DataFrame, latest_only: bool
     Inner equi-join: null ids never match, and repeated ids on either side
     multiply rows.  With ``latest_only`` each request keeps one correction.
 
-    A request id re-sent very often concentrates its rows on one task.
-    Adaptive execution splits such a partition by itself; with ``hot_key_rows``
-    set, ids with more log rows than that are also salted explicitly over
-    ``salt_buckets`` tasks (see ``salted_join``).
+    A request id re-sent very often would concentrate its rows on one task.  Such ids are
+    found with a sketch of the log's ids, and their rows are spread over ``salt_buckets``
+    tasks (see ``salted_join``).  ``hot_key_rows`` sets the rows that an id may have
+    before that; by default it follows from the log's size.
     """
     corrections = latest_corrections(normalized) if latest_only else normalized
     log = inference.select("request_id", "input_text", "predicted_category", "file_key", "line_no")
     corr = corrections.select(
         "request_id", "true_category",
         F.col("batch_key").alias("corr_batch_key"), F.col("line_no").alias("corr_line_no"))
-    if hot_key_rows is not None:
-        joined = salted_join(log, corr, "request_id", ["file_key", "line_no"], hot_key_rows, salt_buckets)
-    else:
-        joined = log.join(corr, "request_id", "inner")
-    return joined.select(*FEEDBACK_JOIN_COLUMNS)
+    hot = (heavy_hitters(log, "request_id") if hot_key_rows is None
+           else keys_above(log, "request_id", hot_key_rows))
+    return salted_join(log, corr, "request_id", ["file_key", "line_no"], hot, salt_buckets).select(*FEEDBACK_JOIN_COLUMNS)
 
 
 def feedback_weights(joined: DataFrame) -> DataFrame:

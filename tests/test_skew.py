@@ -2,6 +2,7 @@
 All rows are made up for the test."""
 
 from labelwise.operators import feedback as fb
+from labelwise.operators import joins
 
 
 def test_hot_request_id_is_split(spark):
@@ -61,3 +62,17 @@ def test_salted_join_equals_plain_join(spark):
     assert salted == plain and sum(plain.values()) == (n // 3) * 4 + 396
     cold = Counter(map(tuple, fb.feedback_join(log, normalized, hot_key_rows=10 ** 9).collect()))
     assert cold == plain
+
+
+def test_a_request_id_with_a_third_of_the_log_is_found_and_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1_000)
+    log = spark.range(30_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'tkt-hot' WHEN id % 3 = 1 THEN NULL ELSE concat('r', CAST(id AS STRING)) END AS request_id",
+        "'text' AS input_text", "'a' AS predicted_category", "concat('f', CAST(id % 7 AS STRING)) AS file_key", "CAST(id AS INT) AS line_no")
+    assert [r[0] for r in joins.heavy_hitters(log, "request_id").collect()] == ["tkt-hot"]
+    corrections = spark.createDataFrame([("tkt-hot", "b", "batch", 1, None), ("r2", "b", "batch", 2, None)],
+                                        "request_id string, true_category string, batch_key string, line_no int, received_at timestamp")
+    joined = fb.feedback_join(log, corrections.repartition(2))
+    assert joined.count() == 10_001
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10_001)
+    assert joins.heavy_hitters(log, "request_id").isEmpty() and joins.heavy_hitters(log.limit(0), "request_id").isEmpty()
