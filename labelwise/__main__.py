@@ -15,9 +15,9 @@ import inspect
 import sys
 
 from labelwise.plans import actions, evaluation, feature_drift, labelling, live_accuracy, logs, modeling, monitoring, registry, traffic
-from labelwise.plans import retraining, training_data
+from labelwise.plans import retraining, training_data, training_updates
 
-MODULES = [training_data, logs, traffic, evaluation, registry, modeling, retraining, monitoring, actions, feature_drift, labelling,
+MODULES = [training_data, training_updates, logs, traffic, evaluation, registry, modeling, retraining, monitoring, actions, feature_drift, labelling,
            live_accuracy]
 
 

@@ -20,6 +20,7 @@ is spread over many tasks.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -76,7 +77,7 @@ def stratified_possible(class_counts: dict, test_fraction=0.2) -> bool:
             and n - holdout_size(n, test_fraction) >= k)
 
 
-def _bucket_counts(keyed: DataFrame) -> DataFrame:
+def bucket_counts(keyed: DataFrame) -> DataFrame:
     """Rows per (class, rank bucket), checkpointed: one pass over the input serves
     the class counts and the boundary search.  Its size is bounded by classes
     times buckets, whatever the input size."""
@@ -88,7 +89,12 @@ def _class_counts(buckets: DataFrame) -> dict:
     return {r["_cls"]: r["n"] for r in rows}
 
 
-def _keyed(df: DataFrame, id_col: str, class_col: str | None, seed) -> DataFrame:
+#: Columns that ``keyed_rows`` adds: class, rank key and bucket of the rank.
+KEY_COLUMNS = ("_cls", "_rk", "_bk")
+
+
+def keyed_rows(df: DataFrame, id_col: str, class_col: str | None, seed) -> DataFrame:
+    """``df`` with the columns that decide a row's side of a split."""
     cls = F.col(class_col) if class_col else F.lit("")
     rk = seeded_rank_key(seed, F.col(id_col))
     return (df.withColumn("_cls", cls)
@@ -112,14 +118,38 @@ def assign_split(df: DataFrame, id_col: str, class_col: str | None = None, *,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    keyed = _keyed(df, id_col, class_col if strategy != "random" else None, seed)
+    keyed = keyed_rows(df, id_col, class_col if strategy != "random" else None, seed)
     if materialize:
         keyed = keyed.checkpoint()
-    buckets = _bucket_counts(keyed)
-    counts = _class_counts(buckets)
-    if not counts:
+    plan = plan_split(keyed, bucket_counts(keyed), id_col, strategy, test_fraction, class_col)
+    if plan is None:
         return df.withColumn(split_col, F.lit(None).cast("string")).withColumn(
             "strategy", F.lit(strategy)).limit(0)
+    return apply_split(keyed, plan, id_col, split_col).withColumn("strategy", F.lit(plan.strategy))
+
+
+@dataclass
+class SplitPlan:
+    """Which rows train, as small tables: everything a row needs to find its own side.
+
+    ``cuts`` names the first bucket of each class that is not wholly train; ``decisions`` holds
+    the train rows among the equal keys of those buckets.
+    """
+
+    strategy: str
+    cuts: DataFrame
+    decisions: DataFrame
+
+
+def plan_split(keyed: DataFrame, buckets: DataFrame, id_col: str, strategy: str, test_fraction=0.2,
+               class_col: str | None = None) -> SplitPlan | None:
+    """The split of ``keyed`` rows, from their bucket counts and the rows of a few buckets alone.
+
+    Returns None when there are no rows.
+    """
+    counts = _class_counts(buckets)
+    if not counts:
+        return None
     if None in counts and strategy != "random":
         raise SplitError(f"{class_col!r} has null values; leave those rows out before splitting")
     chosen = strategy
@@ -128,18 +158,19 @@ def assign_split(df: DataFrame, id_col: str, class_col: str | None = None, *,
     if chosen == "stratified":
         quotas = stratified_quotas(counts, test_fraction)
     else:
-        if class_col and strategy != "random":
-            keyed = keyed.withColumn("_cls", F.lit(""))
-            buckets = buckets.groupBy(F.lit("").alias("_cls"), "_bk").agg(F.sum("_m").alias("_m"))
+        buckets = buckets.groupBy(F.lit("").alias("_cls"), "_bk").agg(F.sum("_m").alias("_m"))
         n = sum(counts.values())
         quotas = {"": n - holdout_size(n, test_fraction)}
-    out = _split_by_quota(spark, keyed, buckets, id_col, quotas, split_col)
-    return out.withColumn("strategy", F.lit(chosen))
+    return SplitPlan(chosen, *_cuts(_in_classes(keyed, chosen), buckets, id_col, quotas))
 
 
-def _split_by_quota(spark: SparkSession, keyed: DataFrame, buckets: DataFrame, id_col: str,
-                    quotas: dict, split_col: str) -> DataFrame:
-    original = [c for c in keyed.columns if c not in ("_cls", "_rk", "_bk")]
+def _in_classes(keyed: DataFrame, strategy: str) -> DataFrame:
+    """A random split treats all rows as one class."""
+    return keyed if strategy == "stratified" else keyed.withColumn("_cls", F.lit(""))
+
+
+def _cuts(keyed: DataFrame, buckets: DataFrame, id_col: str, quotas: dict) -> tuple[DataFrame, DataFrame]:
+    spark = keyed.sparkSession
     quota_df = spark.createDataFrame([(c, int(q)) for c, q in quotas.items()],
                                      "_cls string, _q long")
 
@@ -157,10 +188,11 @@ def _split_by_quota(spark: SparkSession, keyed: DataFrame, buckets: DataFrame, i
             .collect())
     cut_df = spark.createDataFrame([(r["_cls"], r["_cut"], r["_need"]) for r in cuts],
                                    "_cls string, _cut long, _need long")
-    with_cut = keyed.join(F.broadcast(cut_df), "_cls", "left")
 
-    # Rank only the boundary buckets; exact copies collapse into one counted key.
-    boundary = with_cut.where(F.col("_bk") == F.col("_cut"))
+    # Rank only the boundary buckets; exact copies collapse into one counted key.  The
+    # literal bucket numbers let a sorted Parquet file skip all other rows.
+    boundary = (keyed.where(F.col("_bk").isin(sorted({r["_cut"] for r in cuts})))
+                .join(F.broadcast(cut_df), "_cls").where(F.col("_bk") == F.col("_cut")))
     order = Window.partitionBy("_cls").orderBy("_rk", id_col).rowsBetween(Window.unboundedPreceding, 0)
     decisions = (boundary.groupBy("_cls", "_rk", id_col)
                  .agg(F.count(F.lit(1)).alias("_m"), F.first("_need").alias("_need"))
@@ -169,6 +201,14 @@ def _split_by_quota(spark: SparkSession, keyed: DataFrame, buckets: DataFrame, i
                                                           F.lit(0)), F.col("_m")))
                  .select("_cls", "_rk", id_col, "_m", "_train")
                  .checkpoint())
+    return cut_df, decisions
+
+
+def apply_split(keyed: DataFrame, plan: SplitPlan, id_col: str, split_col: str = "split") -> DataFrame:
+    """``keyed`` rows without their key columns, each with its side of a planned split."""
+    original = [c for c in keyed.columns if c not in KEY_COLUMNS]
+    decisions = plan.decisions
+    with_cut = _in_classes(keyed, plan.strategy).join(F.broadcast(plan.cuts), "_cls", "left")
     stats = decisions.agg(
         F.count(F.lit(1)).alias("keys"),
         F.count_if((F.col("_train") > 0) & (F.col("_train") < F.col("_m"))).alias("straddling"),
@@ -189,7 +229,7 @@ def _split_by_quota(spark: SparkSession, keyed: DataFrame, buckets: DataFrame, i
     plain = result.where(F.col(split_col) != F.lit("straddle")).select(*original, split_col)
     if stats["straddling"] == 0:
         return plain
-    return plain.unionByName(_regenerate_straddlers(spark, result, decisions, id_col, original,
+    return plain.unionByName(_regenerate_straddlers(keyed.sparkSession, result, decisions, id_col, original,
                                                     split_col))
 
 

@@ -71,6 +71,13 @@ def training_weight_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- the next training set ------------------------------------------------------------
 
+def curated_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Curated examples as rows of the training set, each in its own split."""
+    return golden_tag(spark, tables).select(
+        "split", F.concat(F.lit("g:"), F.col("example_id").cast("string")).alias("row_id"),
+        *fb.TRAINING_COLUMNS)
+
+
 def training_set(spark: SparkSession, tables: str, seed: int = params.SEED,
                  test_fraction: float = params.TEST_FRACTION, received_before: str | None = None) -> DataFrame:
     """Golden rows with their own split plus feedback split 80/20 by class when possible.
@@ -79,9 +86,7 @@ def training_set(spark: SparkSession, tables: str, seed: int = params.SEED,
     repeated.  With ``received_before`` only earlier corrections count.  Runs one
     small action (class counts) to choose the split.
     """
-    golden = golden_tag(spark, tables).select(
-        "split", F.concat(F.lit("g:"), F.col("example_id").cast("string")).alias("row_id"),
-        *fb.TRAINING_COLUMNS)
+    golden = curated_rows(spark, tables)
     corrections = corrections_normalize(spark, tables)
     if received_before is not None:
         corrections = corrections.where(F.col("received_at") < instant_literal(received_before))
