@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from labelwise.llm.components import components
 from labelwise.llm.shingles import mixed, shingle_set
 from labelwise.llm.staging import frame_of, row_key, small_side, staged
+from labelwise.llm.word_table import release_tables
 from labelwise.session import ship_package
 from labelwise.tables import read_table
 
@@ -88,6 +89,7 @@ def _node(shingles: np.ndarray) -> int:
 
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     def rows(frames):
+        release_tables()
         for frame in frames:
             out = []
             for doc, text in zip(frame["doc"], frame["text"]):

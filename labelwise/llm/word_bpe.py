@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelwise.llm.word_table import encode_texts, load_tokenizer, tokenizer_path
+from labelwise.llm.word_table import encode_texts, load_tokenizer, return_memory, tokenizer_path
 from labelwise.session import ship_package
 from labelwise.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: Rows that a task works on at a time.
+BATCH_ROWS = 2_000
 
 
 def with_column(df: DataFrame, name: str, kind: T.DataType, make) -> DataFrame:
@@ -34,8 +36,11 @@ def with_column(df: DataFrame, name: str, kind: T.DataType, make) -> DataFrame:
     keep = [f.name for f in schema][:-1]
 
     def add(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), make(batch)], names=[*keep, name])
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), make(batch)], names=[*keep, name])
+        return_memory()
 
     return df.mapInArrow(add, schema)
 

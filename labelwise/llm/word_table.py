@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+from array import array
 from functools import lru_cache
-
-import numpy as np
+from itertools import batched
 
 #: Words kept per Python worker; the table starts afresh beyond that, which bounds its memory.
 MAX_WORDS = 400_000
+BATCH_WORDS = 5_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,7 +31,7 @@ def load_tokenizer(path: str):
 
 
 class WordTable(dict):
-    """Maps a word (UTF-8 bytes) to its token ids as little-endian unsigned 32-bit integers.
+    """Maps a word (UTF-8 bytes) to its token ids as unsigned 32-bit integers.
 
     The ids of a text are then the joined entries of its words, in order.
     """
@@ -43,8 +45,10 @@ class WordTable(dict):
         if len(self) > MAX_WORDS:
             self.clear()
         new = list(set().union(*texts).difference(self))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+        # In small batches: the tokenizer's own records are far larger than the ids.
+        for some in batched(new, BATCH_WORDS):
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.update(zip(some, (array("I", e.ids).tobytes() for e in encoded)))
 
 
 @lru_cache(maxsize=4)
@@ -52,6 +56,21 @@ def word_table(path: str) -> WordTable:
     return WordTable(path)
 
 
+def return_memory() -> None:
+    """Give memory that this process has freed back to the system, where the C library can."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def release_tables() -> None:
+    """Drop word tables and tokenizers that an earlier stage left in a reused Python worker."""
+    if word_table.cache_info().currsize or load_tokenizer.cache_info().currsize:
+        word_table.cache_clear()
+        load_tokenizer.cache_clear()
+        return_memory()
+
+
 def encode_texts(texts: list[bytes], split, path: str, chunk_bytes: int = 4 << 20):
     """Yield the id bytes of each text; ``split`` cuts a text into independently encoded words."""
     table, group, size = word_table(path), [], 0
