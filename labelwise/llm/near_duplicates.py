@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from labelwise.llm.components import components
 from labelwise.llm.shingles import mixed, shingle_set
-from labelwise.llm.staging import frame_of, row_key, small_side, staged
+from labelwise.llm.staging import frame_of, packed, row_key, small_side, staged
 from labelwise.llm.word_table import release_tables
 from labelwise.session import ship_package
 from labelwise.tables import read_table
@@ -226,13 +226,13 @@ def one_of_each_group(docs: DataFrame, text_col: str = "text", shingle_words: in
     Rows equal in all columns are near duplicates too.  Texts without words all stay,
     but for such equal rows.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    groups = near_duplicate_groups(keyed, "_row", text_col, shingle_words, percent)
-    rows = groups.groupBy(F.col("doc").alias("_row")).agg(F.count(F.lit(1)).alias("_n"),
-                                                          F.first(F.col("doc") == F.col("component")).alias("_kept"))
-    special = staged(rows.where("_n > 1 or not _kept"), "dropped-rows")
-    repeated = keyed.join(small_side(special.where("_kept")), "_row").dropDuplicates(["_row"])
-    return keyed.join(small_side(special), "_row", "left_anti").select(docs.columns).union(repeated.select(docs.columns))
+    keyed = packed(docs)
+    groups = near_duplicate_groups(keyed.select("row", F.col("doc")[text_col].alias("text")), "row", "text", shingle_words, percent)
+    rows = groups.groupBy(F.col("doc").alias("row")).agg(F.count(F.lit(1)).alias("n"),
+                                                         F.first(F.col("doc") == F.col("component")).alias("kept"))
+    special = staged(rows.where("n > 1 or not kept"), "dropped-rows")
+    repeated = keyed.join(small_side(special.where("kept")), "row").dropDuplicates(["row"])
+    return keyed.join(small_side(special), "row", "left_anti").select("doc.*").union(repeated.select("doc.*"))
 
 
 def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:

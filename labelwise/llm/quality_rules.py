@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwise.llm.staging import let, small_side, staged
+from labelwise.llm.staging import columns_of, let, small_side, staged
 from labelwise.tables import read_table
 
 #: A host is rejected when its failure rate exceeds this share by two standard deviations.
@@ -103,17 +103,16 @@ def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source", out
     ``mostly_symbols``) or its host is rejected.  Null texts fail, and rows without a host are judged on their own.
     Repeated rows each count.  An empty table gives no rows.
     """
-    columns = [c for c in (docs.columns if keep is None else keep) if c != out]
-    counts = rule_counts(docs[text_col])
-    judged = staged(docs.select(*(docs[c] for c in columns), docs[host_col].alias("_host"), counts.alias(out))
-                    .withColumn("_failed", base_failed(F.col(out)) | mostly_symbols(F.col(out))), "rule-counts")
-    bad = host_verdicts(judged, "_host", "_failed").where("rejected").select(F.col("host").alias("_host"),
-                                                                             F.lit(True).alias("_rejected"))
-    verdict = ~(F.col("_failed") | F.coalesce("_rejected", F.lit(False)))
-    fields = [F.col(f"{out}.{c}").alias(c) for c in COUNTS]
-    verdicts = F.struct(*fields, base_failed(F.col(out)).alias("base_failed"), verdict.alias("kept"))
-    return (judged.join(small_side(staged(bad, "rejected-hosts")), "_host", "left")
-            .select(*columns, verdicts.alias(out)))
+    columns = columns_of(docs, [c for c in (docs.columns if keep is None else keep) if c != out])
+    text, host = columns_of(docs, [text_col, host_col])
+    judged = staged(docs.select(F.struct(*columns).alias("doc"), host.alias("host"), rule_counts(text).alias("rules"))
+                    .withColumn("failed", base_failed(F.col("rules")) | mostly_symbols(F.col("rules"))), "rule-counts")
+    bad = host_verdicts(judged, "host", "failed").where("rejected").select("host", "rejected")
+    verdict = ~(F.col("failed") | F.coalesce("rejected", F.lit(False)))
+    fields = [F.col(f"rules.{c}").alias(c) for c in COUNTS]
+    verdicts = F.struct(*fields, base_failed(F.col("rules")).alias("base_failed"), verdict.alias("kept"))
+    return (judged.join(small_side(staged(bad, "rejected-hosts")), "host", "left")
+            .select("doc.*", verdicts.alias(out)))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelwise.llm.shingles import window_hashes, word_hashes
-from labelwise.llm.staging import row_key, small_side, staged
+from labelwise.llm.staging import packed, row_key, small_side, staged
 from labelwise.session import ship_package
 from labelwise.tables import read_table
 
@@ -126,17 +126,19 @@ def without_later_copies(docs: DataFrame, text_col: str = "text", min_words: int
     Columns stay as they are, but for the text.  A document of which nothing is left is
     dropped; null and empty texts stay.  Rows equal in all columns count as one document.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    copies = (repeated_spans(keyed, "_row", text_col, min_words).where("doc != first_doc").groupBy("doc")
-              .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans")))
-    copies = small_side(staged(copies.withColumnRenamed("doc", "_row"), "later-copies"))
+    keyed = packed(docs)
+    text = F.col("doc")[text_col]
+    copies = (repeated_spans(keyed.select("row", text.alias("text")), "row", "text", min_words).where("doc != first_doc")
+              .groupBy(F.col("doc").alias("row")).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+    copies = small_side(staged(copies, "later-copies"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, [(s["start"], s["stop"]) for s in own]) for t, own in zip(texts, spans)])
 
-    changed = keyed.join(copies, "_row").withColumn(text_col, cut(text_col, "_spans")).where(F.col(text_col).rlike(r"\S"))
-    return keyed.join(copies, "_row", "left_anti").select(docs.columns).union(changed.select(docs.columns))
+    changed = keyed.join(copies, "row").withColumn("text", cut(text, "spans")).where(F.col("text").rlike(r"\S"))
+    fields = [F.col("text") if name == text_col else F.col("doc")[name] for name in docs.columns]
+    return keyed.join(copies, "row", "left_anti").select("doc.*").union(changed.select(fields))
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -38,6 +38,19 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def columns_of(df: DataFrame, names: Collection[str] | None = None) -> list[Column]:
+    """The columns of ``df``, or those named; names may hold dots and back quotes."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in (df.columns if names is None else names)]
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``doc`` (a struct of all columns) with ``row``, a hash of them.
+
+    Steps can add columns of any name beside it; ``select("doc.*")`` gives the rows back.
+    """
+    return docs.select(F.xxhash64(*columns_of(docs)).alias("row"), F.struct(*columns_of(docs)).alias("doc"))
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A non-null integer key: the id, or a hash of the text where the id is null."""
     return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(F.lit("no id"), F.col(text_col)))
