@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.llm import decontamination, near_duplicates, quality_rules, repeated_passages, word_bpe
-from labelwise.llm.staging import staged
+from labelwise.llm.staging import columns_of, staged
 from labelwise.tables import read_table
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose source is rejected."""
-    return quality_rules.judge(docs, out="_rules").where("_rules.kept").select(docs.columns)
+    verdict = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    return quality_rules.judge(docs, out=verdict).where(F.col(verdict).kept).select(columns_of(docs))
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
