@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise import params
+from labelwise.operators import feedback as fb
 from labelwise.operators import metrics as M
 from labelwise.operators import model as mdl
 from labelwise.plans.modeling import fit_and_save
 from labelwise.plans.registry import serving_versions
-from labelwise.plans.training_data import prepare_training_rows, training_set
-from labelwise.session import fresh_dir
+from labelwise.plans.training_data import corrections_normalize, curated_rows, prepare_training_rows, training_set
+from labelwise.session import fresh_dir, use_utc
 from labelwise.sources.model_registry import VERSION_SCHEMA, ModelRegistry
 from labelwise.sources.snapshots import read_snapshot, write_snapshot
-from labelwise.tables import read_log_table, read_table
+from labelwise.tables import LOG_SCHEMA, read_log_table, read_table
 
 
 @dataclass
@@ -88,3 +90,38 @@ def rescore_log(spark: SparkSession, tables: str, registry: ModelRegistry,
                                              F.coalesce("input_text", F.lit("")).alias("text")))
     return scored.select("file_key", "line_no", F.lit(str(served["version"])).alias("model_version"),
                          "logged_category", "prediction")
+
+
+BACKTEST_MONTHS = ("2024-02-01", "2024-03-01", "2024-04-01")
+
+
+def retraining_backtest(spark: SparkSession, tables: str, months: tuple[str, ...] = BACKTEST_MONTHS, preset: str = "feedback",
+                        out_dir: str | None = None) -> DataFrame:
+    """Would a model retrained when a month began have answered it better than the one that served?
+
+    The model knows the curated train rows and the corrected predictions whose request and
+    correction both came before the month.  It answers the month's requests whose latest
+    correction has a label.  Each month's scored rows are stored.
+    """
+    use_utc(spark)
+    root = out_dir or fresh_dir(spark, "backtest")
+    log = read_log_table(spark, tables, "inference_log", LOG_SCHEMA)
+    corrections = corrections_normalize(spark, tables)
+    latest = fb.latest_corrections(corrections).where(F.col("true_category").isNotNull()).select("request_id", "true_category")
+    golden = curated_rows(spark, tables).where("split = 'train'").select(*fb.TRAINING_COLUMNS)
+    reports = []
+    for month in months:
+        start = F.lit(month).cast("timestamp")
+        known = fb.feedback_join(log.where(F.col("timestamp") < start), corrections.where(F.col("received_at") < start))
+        rows, _ = prepare_training_rows(golden.unionByName(fb.feedback_clean(fb.feedback_weights(known)).select(*fb.TRAINING_COLUMNS)))
+        model, manifest = fit_and_save(rows, preset, f"{root}/models/{month}", month)
+        asked = log.where((F.col("timestamp") >= start) & (F.col("timestamp") < F.add_months(F.lit(month).cast("date"), 1).cast("timestamp")))
+        answered = mdl.predict(model, asked.join(latest, "request_id").select(
+            "file_key", "line_no", F.coalesce("input_text", F.lit("")).alias("text"), "predicted_category", "true_category"))
+        answered.write.parquet(f"{root}/scored/{month}")
+        right = lambda label: F.count_if(F.col(label).eqNullSafe(F.col("true_category")))
+        reports.append(spark.read.parquet(f"{root}/scored/{month}").agg(
+            F.lit(month).cast("date").alias("month"), F.lit(manifest["rows"]).cast("bigint").alias("train_rows"),
+            F.count(F.lit(1)).alias("scored_rows"), right("predicted_category").alias("served_right"),
+            right("prediction").alias("retrained_right")))
+    return reduce(DataFrame.unionAll, reports)
