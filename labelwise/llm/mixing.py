@@ -31,7 +31,7 @@ WEIGHTS = (3, 1, 2)
 SHARE, REPEATS = 1.5, 2
 BLOCK_WORDS, SHARD_WORDS = 1024, 1 << 20
 #: Documents whose positions are summed up in one group.
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 2_000
 WORD = "[^\\x20\\x09-\\x0D]+"
 #: Tree levels that one task computes before the nodes are spread over TREE_TASKS.
 TOP_LEVELS, TREE_TASKS = 8, 256
