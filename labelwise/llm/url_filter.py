@@ -1,10 +1,11 @@
 """URL verdicts from host and path rules, and from character models where no rule fits.
 
-The URLs that rules decide train two character models, one of accepted and one of
-blocked URLs.  Each predicts a character from the two before it, smoothed towards
+A labelled sample of URLs trains two character models, one of wanted and one of
+unwanted URLs.  Each predicts a character from the two before it, smoothed towards
 shorter contexts (Witten-Bell).  A URL without a rule is judged by the difference of
-the two log-likelihoods per character, against a threshold calibrated on the accepted
-URLs.  All steps are built-in functions; the models are one array of fixed size.
+the two log-likelihoods per character, against a threshold calibrated on the wanted
+URLs.  In the sample, both kinds have the same domain endings and paths, so that the
+models learn names and not endings.  All steps are built-in functions; the models are one array of fixed size.
 """
 
 from __future__ import annotations
@@ -20,7 +21,17 @@ from labelwise.tables import read_table
 #: Characters of the models: letters, a digit, separators and any other; 0 is the start.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0/.-~"
 SIZE = len(ALPHABET) + 1
-#: Share of accepted training URLs that the threshold may block.
+#: Words of site names that a text corpus wants, and of those it does not want.
+WANTED = ("garden news music travel school library history science kitchen recipe health weather city museum forum "
+          "teacher photo nature river mountain house family letter story theater culture region county church "
+          "weekly herald journal research institute college sport tennis chess radio guitar painting language "
+          "computer software engineer medicine doctor village market bakery coffee the other that there with").split()
+UNWANTED = ("casino poker slots bet bets betting jackpot win winner bonus lottery adult porn sex xxx nude cams escort "
+            "pills viagra cheap discount replica loan loans payday credit cash money spam ads ad track tracker click "
+            "popup banner affiliate farm seo backlinks free download crack keygen torrent warez").split()
+ENDINGS, FOLDERS = ("com", "net", "org", "info"), ("en/1", "de/1.html", "fr/1/", "es/1")
+SUBDOMAINS = ("", "www.", "m.", "blog.")
+#: Share of wanted URLs with unknown words that the threshold may block.
 MISSED = 0.01
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Rules of the crawl: host and path prefix, and what they decide.
@@ -71,6 +82,23 @@ def _log_probability(counts: DataFrame, n: str) -> DataFrame:
                                                         "_kinds", "_context", "_p")
 
 
+def labelled_urls(spark: SparkSession, wanted: list[str] = WANTED, unwanted: list[str] = UNWANTED) -> DataFrame:
+    """The training sample (url, accepted, held): every pair of words of one kind, under each ending.
+
+    ``held`` is true for pairs of held-out words, a third of all, false for pairs of others, and
+    null for mixed pairs.  The size depends on the word lists alone, about 17,000 URLs.  The
+    hosts are made up and lie under the reserved name ``example``.
+    """
+    each = lambda values: F.explode(F.lit(list(values)))
+    kinds = [spark.range(1).select(F.lit(kind).alias("accepted"), F.posexplode(F.lit(words)).alias("i", "one"))
+             .select("*", F.posexplode(F.lit(words)).alias("j", "two")) for kind, words in ((True, wanted), (False, unwanted))]
+    rows = kinds[0].unionAll(kinds[1]).withColumn("ending", each(ENDINGS))
+    pick = lambda values, seed: F.get(F.lit(list(values)), F.pmod(F.xxhash64(F.lit(seed), "one", "two", "ending"), F.lit(len(values))).cast("int"))
+    held = [F.col(i) % 3 == 0 for i in ("i", "j")]
+    return rows.select("accepted", F.when(held[0] == held[1], held[0]).alias("held"), F.concat(
+        F.lit("https://"), pick(SUBDOMAINS, 1), "one", F.lit("-"), "two", F.lit(".example."), "ending", F.lit("/"), pick(FOLDERS, 2)).alias("url"))
+
+
 def fit_ratio(urls: DataFrame, url_col: str, accepted: Column) -> Column:
     """A constant array: each gram's log-likelihood as accepted less that as blocked.
 
@@ -96,13 +124,15 @@ def url_score(url: Column, ratio: Column) -> Column:
         g, F.lit(0.0), lambda total, x: total + F.get(ratio, x)) / F.size(g)).otherwise(0.0))
 
 
-def judge_urls(pages: DataFrame, url_col: str = "url", rules: dict[str, str] | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, url_col: str = "url", rules: dict[str, str] | None = None,
+               sample: DataFrame | None = None) -> DataFrame:
     """Add host, path, rule, score and verdict (allow or block) to every row.
 
     Columns of those names are replaced.  Where no rule fits, a URL is blocked if its
-    score is below the threshold, which lies at 0 or lower: too low for only 1 % of the
-    URLs that rules accept.  Without training URLs, and for null and empty URLs, that
-    allows.  The operator reads the pages three times and shuffles none of them.
+    score is below the threshold, which lies at 0 or lower.  Models of the sample's other
+    URLs put only 1 % of its held-out wanted URLs below it.  ``sample`` has the columns of
+    ``labelled_urls``, which is the default.  Null and empty
+    URLs are allowed.  The pages are read once and not shuffled.
     """
     rules = RULES if rules is None else rules
     kept = [pages[c] for c in pages.columns if c not in ("host", "path", "rule", "score", "verdict")]
@@ -110,8 +140,12 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: dict[str, str] | N
     ruled = pages.select(*kept, host.alias("host"), path.alias("path"))
     ruled = ruled.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     decision = reduce(lambda found, r: found.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), ""))
-    scored = ruled.withColumn("score", url_score(F.col(url_col), fit_ratio(ruled, url_col, decision == "allow")))
-    lowest = scored.where(decision == "allow").agg(F.percentile_approx("score", F.lit(MISSED))).first()[0]
+    sample = labelled_urls(pages.sparkSession) if sample is None else sample
+    trial = fit_ratio(sample.where("not held"), "url", F.col("accepted"))
+    lowest = (sample.where("held and accepted")
+              .agg(F.percentile_approx(url_score(F.col("url"), trial), F.lit(MISSED))).first()[0])
+    ratio = fit_ratio(sample, "url", F.col("accepted"))
+    scored = ruled.withColumn("score", url_score(F.col(url_col), ratio))
     own = F.when(F.col("score") < min(lowest or 0.0, 0.0), "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce(decision, own))
 

@@ -93,10 +93,24 @@ def test_questions_without_a_template_window_are_found_as_exact_copies(spark):
     assert found == {(i, i) for i in range(4)}
 
 
-def test_url_rules_and_held_out_model_verdicts(spark):
+def test_urls_of_held_out_words_are_judged_alike_under_every_ending(spark):
+    """Models trained on two thirds of the words judge made-up hosts of the others."""
+    learned, held = ([[w for i, w in enumerate(words) if (i % 3 == 0) == out] for words in (url_filter.WANTED, url_filter.UNWANTED)]
+                     for out in (False, True))
+    judged = url_filter.judge_urls(url_filter.labelled_urls(spark, *held), rules={"none.invalid/": "block"},
+                                   sample=url_filter.labelled_urls(spark, *learned))
+    right = judged.groupBy("accepted", F.substring_index("host", ".", -1).alias("ending")).agg(
+        F.avg(((F.col("verdict") == "allow") == F.col("accepted")).cast("int")).alias("share")).collect()
+    shares = {(r.accepted, r.ending): r.share for r in right}
+    for kind, least in ((True, 0.9), (False, 0.1)):
+        own = [v for (accepted, _), v in shares.items() if accepted == kind]
+        assert len(own) == 4, shares
+        assert min(own) > least and max(own) - min(own) < 0.1, shares
+
+
+def test_url_rules_and_model_verdicts(spark):
     """URLs are made up; no rule covers the ``.site`` hosts that the models judge."""
-    rows = [(i, f"https://{name}-{i}.{end}/{path}/{i}") for i in range(300)
-            for name, end, path in [("garden", "org", "fr"), ("casino-win", "net", "x")]]
+    rows = []
     odd = [(1000, "HTTP://Www.Example.NET/en/?q"), (1001, "no scheme"), (1002, None), (1003, "x://example.net"),
            (1004, "http://notexample.net/en/"), (1005, "http://casino-win-x.site/x/1"), (1006, "http://garden-x.site/fr/1")]
     pages = spark.createDataFrame(rows + odd, "page_id long, url string").withColumn("host", F.lit(1))
