@@ -160,6 +160,12 @@ def parse_capture(lines: DataFrame, unknown: str = UNKNOWN_LABEL, line_col: str
                      code_points(F.col("text")).alias("text_len"), "pred_label")
 
 
+def with_ticket_text(lines: DataFrame, out: str, line_col: str = "line") -> DataFrame:
+    """``lines`` with the request text of each; empty for lines that are not JSON objects."""
+    parsed = _parse_text(lines, line_col, "_line").withColumnRenamed("_line_v", "_v")
+    return with_request_text(_with_payloads(_with_nodes(parsed)), "_req", out).select(*lines.columns, out)
+
+
 def parse_capture_legacy(lines: DataFrame, unknown: str = UNKNOWN_LABEL,
                          line_col: str = "line") -> DataFrame:
     """The older reader: top-level fields only, no decoding, plain text left unstripped."""

@@ -6,6 +6,7 @@ job's output as a batch DataFrame.  ``available_now=True`` processes what has
 landed and stops, which is how scheduled runs and tests drive the streams.
 """
 
+from labelwise.streaming.common import stop_after_landed
 from labelwise.streaming.corrections import read_corrections_stream, start_corrections_stream
 from labelwise.streaming.feedback_join import read_feedback_pairs, start_feedback_join
 from labelwise.streaming.rolling_health import read_rolling_health, start_rolling_health
@@ -15,5 +16,5 @@ from labelwise.streaming.traffic_health import read_traffic_health, start_traffi
 __all__ = [
     "start_score_log", "read_score_log", "start_corrections_stream", "read_corrections_stream",
     "start_traffic_health", "read_traffic_health", "start_feedback_join", "read_feedback_pairs",
-    "start_rolling_health", "read_rolling_health",
+    "start_rolling_health", "read_rolling_health", "stop_after_landed",
 ]
