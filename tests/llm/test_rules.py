@@ -93,6 +93,17 @@ def test_questions_without_a_template_window_are_found_as_exact_copies(spark):
     assert found == {(i, i) for i in range(4)}
 
 
+def test_short_questions_are_found_with_other_numbers(spark):
+    items = spark.createDataFrame([(1, "What is 25% of 360?"), (2, "Solve 7x + 2 = 30."), (3, "Is 5 + 5 equal to 10?"),
+                                   (4, "What is the capital of France?"), (5, "3 4 5")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Homework. What is 15% of 240? Think."), (2, "Solve 3x + 5 = 20."), (3, "Then: is 7 + 7 equal to 14?"),
+        (4, "Is 7 + 8 equal to 15?"), (5, "What is the capital of Spain?"), (6, "6 7 8"), (7, "What is 25% of 360?"),
+        (8, "What is left of 240?"), (9, None), (10, "")], "doc_id long, text string")
+    found = {(r.doc, r.item): r.verbatim for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {(1, 1): False, (2, 2): False, (3, 3): False, (7, 1): True}
+
+
 def test_urls_of_held_out_words_are_judged_alike_under_every_ending(spark):
     """Models trained on two thirds of the words judge made-up hosts of the others."""
     learned, held = ([[w for i, w in enumerate(words) if (i % 3 == 0) == out] for words in (url_filter.WANTED, url_filter.UNWANTED)]
