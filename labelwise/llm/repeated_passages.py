@@ -5,11 +5,13 @@ positions are kept: of each run of candidate positions, the one whose next words
 hash lowest.  The choice depends on the words alone, so two documents that share a
 long enough passage keep the same positions in it.
 
-1. Every kept suffix is keyed by the hash of its first ``ANCHOR`` words.  Sorting by
-   that key makes suffixes with an equal start neighbours; keys that only one document
-   has are dropped.
+1. Every kept suffix is keyed by the hash of its first words, half of the least passage.
+   Sorting by that key makes suffixes with an equal start neighbours.  Those without an
+   equal neighbour in another document are dropped.
 2. Around each remaining suffix the match is extended left and right: all passages of
-   the least length that contain it are compared by hash, on both sides.
+   the least length that contain it are compared by hash, on both sides.  Extending
+   neighbours alone would miss passages, as the longest match to the left may be with
+   a document further away in the order.
 3. Overlapping matches join to the longest repeated spans.
 
 Every shared passage of at least ``min_words`` words is found, and none shorter.
@@ -68,6 +70,29 @@ def _suffix_keys(min_words: int):
     return rows
 
 
+def _with_equal_neighbour(frames):
+    """Of suffixes in sorted order, those that start like a neighbour from another document.
+
+    The first and last of a partition stay too, because one of their neighbours is out of
+    sight; comparing whole passages settles those.
+    """
+    last = None
+    for frame in frames:
+        if not len(frame):
+            continue
+        kept = np.zeros(len(frame) + (last is not None), bool)
+        kept[0] = last is None
+        frame = pd.concat([last, frame])
+        suffix, doc = frame["suffix"].to_numpy(), frame["doc"].to_numpy()
+        equal = (suffix[1:] == suffix[:-1]) & (doc[1:] != doc[:-1])
+        kept[1:] |= equal
+        kept[:-1] |= equal
+        last = frame.iloc[-1:]
+        yield frame[kept]
+    if last is not None:
+        yield last
+
+
 def _extensions(min_words: int):
     """Hashes of the passages around a document's shared suffixes, with their first word."""
     anchor = _anchor(min_words)
@@ -100,10 +125,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     rows = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     suffixes = staged(rows.mapInPandas(_suffix_keys(min_words), "suffix bigint, doc bigint"), "suffixes")
-    shared = (suffixes.groupBy("suffix").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-              .where("low < high").select("suffix"))
-    by_doc = staged(suffixes.join(shared, "suffix").groupBy("doc").agg(F.collect_list("suffix").alias("shared")),
-                    "shared-suffixes")
+    shared = suffixes.orderBy("suffix", "doc").mapInPandas(_with_equal_neighbour, suffixes.schema)
+    by_doc = staged(shared.groupBy("doc").agg(F.collect_set("suffix").alias("shared")), "shared-suffixes")
     passages = staged(rows.join(small_side(by_doc), "doc").select("doc", "shared", "text")
                       .mapInPandas(_extensions(min_words), "passage bigint, doc bigint, start int"), "passages")
     repeated = (passages.groupBy("passage").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from labelwise.llm import near_duplicates, repeated_passages
@@ -81,6 +82,15 @@ def test_spans_equal_brute_force(spark):
     assert all(s.first_doc <= s.doc and s.stop - s.start >= 50 for s in spans)
 
 
+def test_neighbours_are_compared_across_batches():
+    rows = pd.DataFrame({"suffix": [1, 2, 2, 2, 3, 3, 4, 5, 5, 6, 7], "doc": [1, 1, 1, 2, 4, 4, 1, 1, 2, 1, 1]})
+    for size in range(1, 12):
+        frames = [rows[i:i + size] for i in range(0, len(rows), size)]
+        found = pd.concat(repeated_passages._with_equal_neighbour(iter(frames)))
+        assert set(zip(found["suffix"], found["doc"])) == {(1, 1), (2, 1), (2, 2), (5, 1), (5, 2), (7, 1)}
+    assert not list(repeated_passages._with_equal_neighbour(iter([rows[:0]])))
+
+
 def test_later_copies_are_cut_and_one_stays(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     docs = _frame(spark, [(1, f"one start {passage} one end"), (2, f"two start\t{passage} two end"), (3, passage),
