@@ -2,8 +2,8 @@
 
 The model is L2-regularized multinomial logistic regression on TF-IDF features,
 minimizing ``C * sum(weight * log-loss) + ||W||^2 / 2`` with unpenalized
-intercepts.  MLlib minimizes ``sum(weight * loss) / sum(weight) + regParam *
-||W||^2 / 2`` on unstandardized features, so ``regParam = 1 / (C * sum(weight))``.
+intercepts.  ``operators.logistic`` minimizes ``sum(weight * loss) / sum(weight) +
+penalty * ||W||^2 / 2``, so ``penalty = 1 / (C * sum(weight))``.
 
 Labels are indexed in ascending name order, so a tie in model score goes to
 the smallest class name.
@@ -15,18 +15,14 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelwise.operators import logistic
 from labelwise.operators.features import fit_tfidf
 
 
-#: Most feature rows of a training partition.
-PARTITION_ROWS = 200_000
-
-
 @dataclass(frozen=True)
 class Preset:
     name: str
@@ -61,8 +57,7 @@ def with_training_weights(rows: DataFrame, preset: Preset) -> DataFrame:
 def train(rows: DataFrame, preset: Preset | str = "feedback") -> PipelineModel:
     """Fit features and classifier on training rows (text, category, optional sample_weight).
 
-    The weighted features are persisted in partitions of bounded size for the
-    iterations of L-BFGS and released afterwards.
+    The weighted features are persisted for the passes over them and released afterwards.
     """
     preset = PRESETS[preset] if isinstance(preset, str) else preset
     weighted = with_training_weights(rows.select("text", "category", *(
@@ -70,22 +65,14 @@ def train(rows: DataFrame, preset: Preset | str = "feedback") -> PipelineModel:
     features, _, _ = fit_tfidf(weighted, preset.max_features)
     indexer = StringIndexer(inputCol="category", outputCol="_label", stringOrderType="alphabetAsc",
                             handleInvalid="error").fit(weighted)
-    size = weighted.agg(F.sum("_w").alias("weight"), F.count(F.lit(1)).alias("rows")).first()
-    total_weight = size["weight"] or 1.0
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="_w",
-                            predictionCol="_pred_index", probabilityCol="_probability",
-                            rawPredictionCol="_raw", family="multinomial",
-                            regParam=1.0 / (preset.C * total_weight), elasticNetParam=0.0,
-                            standardization=False, maxIter=preset.max_iter, tol=preset.tol)
-    # One partition per core, or more where they would outgrow PARTITION_ROWS: each
-    # L-BFGS iteration is one pass, and its fixed cost grows with the task count.
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, size["rows"] // PARTITION_ROWS + 1)
+    total_weight = weighted.agg(F.sum("_w").alias("weight")).first()["weight"] or 1.0
     prepared = indexer.transform(features.transform(weighted)).select(
-        "features", "_label", "_w").repartition(parts).persist()
-    try:
-        classifier = lr.fit(prepared)
-    finally:
-        prepared.unpersist()
+        "features", F.col("_label").alias("label"), F.col("_w").alias("weight"))
+    classifier, iterations = logistic.fit(prepared, len(features.stages[1].vocabulary), len(indexer.labels),
+                                          1.0 / (preset.C * total_weight), preset.max_iter, preset.tol)
+    classifier.iterations = iterations
+    classifier.setFeaturesCol("features").setPredictionCol("_pred_index")
+    classifier.setProbabilityCol("_probability").setRawPredictionCol("_raw")
     to_label = IndexToString(inputCol="_pred_index", outputCol="prediction", labels=indexer.labels)
     return PipelineModel(stages=[features, classifier, to_label])
 
@@ -115,5 +102,4 @@ def describe(model: PipelineModel, preset: Preset, data_version: str | None, row
     labels = model.stages[2].getLabels()
     vocab = model.stages[0].stages[1].vocabulary
     return {"preset": asdict(preset), "data_version": data_version, "classes": len(labels),
-            "terms": len(vocab), "rows": rows, "iterations": classifier.summary.totalIterations
-            if classifier.hasSummary else None}
+            "terms": len(vocab), "rows": rows, "iterations": getattr(classifier, "iterations", None)}

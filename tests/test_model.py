@@ -4,10 +4,11 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from labelwise.operators import logistic
 from labelwise.operators import metrics as M
 from labelwise.operators import model as mdl
 from labelwise.plans import modeling
-from labelwise.plans.training_data import training_set
+from labelwise.plans.training_data import training_frame, training_set
 
 # Six made-up tickets in three classes; one class carries weight 2.
 SMOKE = [("cannot log in to my account", "login", 1.0), ("password reset link broken", "login", 1.0),
@@ -76,6 +77,21 @@ def test_objective_matches_numpy(spark):
     assert np.abs(gW).max() < 1e-3 and np.abs(gb - gb.mean()).max() < 1e-3
 
 
+def test_training_converges_in_few_passes(spark, data_root):
+    rows = training_frame(spark, f"{data_root}/sf0.001").checkpoint()
+    model = mdl.train(rows, "balanced")
+    assert mdl.describe(model, mdl.PRESETS["balanced"], None, 0)["iterations"] <= 60
+    assert weighted_f1(model, rows) >= 0.70
+
+
+def test_rare_terms_are_fitted_after_common_ones(spark, monkeypatch):
+    rows = smoke_rows(spark).checkpoint()
+    preset = mdl.Preset("check", 100, 2.0, 500, "sample", tol=1e-10)
+    at_once = mdl.train(rows, preset).stages[1].coefficientMatrix.toArray()
+    monkeypatch.setattr(logistic, "COMMON_TERMS", 5)
+    assert np.abs(mdl.train(rows, preset).stages[1].coefficientMatrix.toArray() - at_once).max() < 1e-3
+
+
 def test_save_load_round_trip(spark, tmp_root):
     rows = smoke_rows(spark)
     model = mdl.train(rows, "baseline")
