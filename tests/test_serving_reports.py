@@ -45,6 +45,8 @@ def test_imported_scores_equal_plain_sums(spark):
     found = score_texts(rows, ["i"], "text", spark.createDataFrame(list(idf.items()), "term string, idf double"),
                         spark.createDataFrame(list(intercept.items()), "class string, intercept double"),
                         spark.createDataFrame([(*k, v) for k, v in weight.items()], "term string, class string, coefficient double"))
+    # Texts are scored where they are: none of their terms is shuffled.
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     for r in found.collect():
         raw = {t: n * idf[t] for t, n in Counter(re.findall(r"\w{2,}", (texts[r.i] or "").lower())).items() if t in idf}
         norm = math.sqrt(sum(v * v for v in raw.values())) or 1
