@@ -29,6 +29,8 @@ BLOCK_ROWS = 512
 JOINT_TERMS = 300
 #: Terms fitted first, on their own: rarer ones need only the last passes, and theirs are the large gradients.
 COMMON_TERMS = 2_000
+#: Stopping tolerance down to which single precision resolves the changes of the loss.
+SINGLE_PRECISION_TOL = 1e-6
 #: Earlier steps that L-BFGS remembers.
 MEMORY = 6
 
@@ -50,9 +52,9 @@ def _blocks(batches: Iterable[pa.RecordBatch], terms: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
 
 
-def _matrix(block: tuple) -> np.ndarray:
+def _matrix(block: tuple, precision: type = np.float64) -> np.ndarray:
     used, position, row, weights, label, _ = block
-    x = np.zeros((len(label), len(used)))
+    x = np.zeros((len(label), len(used)), precision)
     x[row, position] = weights
     return x
 
@@ -74,14 +76,16 @@ def _moments(blocks: Iterable[tuple], terms: int) -> Iterator[tuple[np.ndarray,
 def _gradient(blocks: Iterable[tuple], coefficients: np.ndarray, terms: int, parts: int) -> Iterator[tuple[int, tuple]]:
     """This task's share of loss and gradient; the terms that it holds are dealt to ``parts``.
 
-    Terms beyond the given coefficients take no part; the last row is the intercept.
+    Terms beyond the given coefficients take no part; the last row is the intercept.  Blocks are
+    multiplied in the precision of the coefficients and added up in double precision.
     """
     last = len(coefficients) - 1
-    total, loss, held = np.zeros_like(coefficients), 0.0, np.zeros(len(coefficients), bool)
+    total, loss, held = np.zeros(coefficients.shape), 0.0, np.zeros(len(coefficients), bool)
     for block in blocks:
         label, weight = block[4], block[5]
         known = (block[0] < last) | (block[0] == terms)
-        used, x = np.minimum(block[0][known], last), _matrix(block)[:, known]
+        used, x = np.minimum(block[0][known], last), _matrix(block, coefficients.dtype.type)
+        x = x if known.all() else x[:, known]
         score = x @ coefficients[used]
         score -= score.max(1, keepdims=True)
         share = np.exp(score)
@@ -90,7 +94,7 @@ def _gradient(blocks: Iterable[tuple], coefficients: np.ndarray, terms: int, par
         loss += float(weight @ (np.log(norm) - score[rows, label]))
         share /= norm[:, None]
         share[rows, label] -= 1.0
-        total[used] += x.T @ (share * weight[:, None])
+        total[used] += x.T @ (share * weight[:, None].astype(share.dtype))
         held[used] = True
     for part in range(parts):
         at = np.flatnonzero(held[part::parts])
@@ -174,10 +178,12 @@ def fit(rows: DataFrame, terms: int, classes: int, penalty: float, max_iter: int
     sc = spark.sparkContext
     parts = sc.defaultParallelism
     vector = F.unwrap_udt("features")
+    precision = np.float32 if tol >= SINGLE_PRECISION_TOL else np.float64
     # One partition per core: each adds up a gradient of its own.  Tasks hold one block at a time.
+    # Texts of one class share terms, so blocks sorted by class are narrower.
     data: RDD = (rows.select(vector["indices"].alias("indices"), vector["values"].alias("values"),
                              F.col("label").cast("int").alias("label"), F.col("weight").cast("double").alias("weight"))
-                 .repartition(parts).mapInArrow(lambda batches: _blocks(batches, terms), "block binary")
+                 .repartition(parts).sortWithinPartitions("label").mapInArrow(lambda batches: _blocks(batches, terms), "block binary")
                  .rdd.map(lambda row: pickle.loads(row["block"])).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         joint, own = data.mapPartitions(lambda blocks: _moments(blocks, terms)).treeReduce(
@@ -188,7 +194,7 @@ def fit(rows: DataFrame, terms: int, classes: int, penalty: float, max_iter: int
             share[int(row["label"])] = row["weight"] / total
 
         def value(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-            sent, last = sc.broadcast(coefficients), len(coefficients) - 1
+            sent, last = sc.broadcast(coefficients.astype(precision)), len(coefficients) - 1
             found = (data.mapPartitions(lambda blocks: _gradient(blocks, sent.value, terms, parts)).partitionBy(parts, int)
                      .mapPartitions(lambda shares: _added(shares, last, classes, parts)).collect())
             sent.destroy()

@@ -1,6 +1,9 @@
 """Classifier training: the smoke floor, a NumPy check of the objective, and a save/load round trip."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -92,6 +95,19 @@ def test_rare_terms_are_fitted_after_common_ones(spark, monkeypatch):
     assert np.abs(mdl.train(rows, preset).stages[1].coefficientMatrix.toArray() - at_once).max() < 1e-3
 
 
+def test_single_precision_passes_add_up_in_double_precision():
+    rng, terms, classes = np.random.default_rng(1), 30, 4
+    held = [sorted(rng.choice(terms, 5, replace=False).tolist()) for _ in range(900)]
+    batch = pa.RecordBatch.from_pydict({
+        "indices": pa.array(held, pa.list_(pa.int32())), "values": pa.array(rng.random((900, 5)).tolist(), pa.list_(pa.float64())),
+        "label": rng.integers(0, classes, 900), "weight": rng.random(900)})
+    blocks = [pickle.loads(b["block"][0].as_py()) for b in logistic._blocks([batch], terms)]
+    at = rng.normal(size=(terms + 1, classes))
+    (_, (loss, _, exact)), = logistic._gradient(blocks, at, terms, 1)
+    (_, (single_loss, _, single)), = logistic._gradient(blocks, at.astype(np.float32), terms, 1)
+    assert single.dtype == np.float64 and np.abs(single - exact).max() < 1e-4 and abs(single_loss / loss - 1) < 1e-6
+
+
 def test_save_load_round_trip(spark, tmp_root):
     rows = smoke_rows(spark)
     model = mdl.train(rows, "baseline")
