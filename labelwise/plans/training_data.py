@@ -79,23 +79,26 @@ def curated_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, tables: str, seed: int = params.SEED,
-                 test_fraction: float = params.TEST_FRACTION, received_before: str | None = None) -> DataFrame:
+                 test_fraction: float = params.TEST_FRACTION, received_before: str | None = None,
+                 with_text: bool = True) -> DataFrame:
     """Golden rows with their own split plus feedback split 80/20 by class when possible.
 
     Feedback is not deduplicated against golden and repeated feedback rows stay
     repeated.  With ``received_before`` only earlier corrections count.  Runs one
-    small action (class counts) to choose the split.
+    small action (class counts) to choose the split.  Without ``with_text`` the rows are
+    the same but lack their text, which then is neither shuffled nor stored on the way.
     """
-    golden = curated_rows(spark, tables)
+    columns = [c for c in TRAINING_SET_COLUMNS if with_text or c != "text"]
+    golden = curated_rows(spark, tables).select(*columns)
     corrections = corrections_normalize(spark, tables)
     if received_before is not None:
         corrections = corrections.where(F.col("received_at") < instant_literal(received_before))
     pairs = fb.feedback_join(read_log_table(spark, tables, "inference_log", LOG_SCHEMA), corrections)
     feedback = fb.feedback_clean(fb.feedback_weights(pairs)).select(
-        fb.feedback_row_id().alias("row_id"), *fb.TRAINING_COLUMNS)
+        fb.feedback_row_id().alias("row_id"), *fb.TRAINING_COLUMNS).select(*(c for c in columns if c != "split"))
     split_feedback = assign_split(feedback, "row_id", "category", strategy="adaptive",
                                   seed=seed, test_fraction=test_fraction, materialize=True)
-    return golden.unionByName(split_feedback.select(*TRAINING_SET_COLUMNS))
+    return golden.unionByName(split_feedback.select(*columns))
 
 
 def build_training_set(spark: SparkSession, tables: str, snapshot_root: str | None = None,
@@ -141,7 +144,8 @@ def compare_training_sets(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def training_set_changes(spark: SparkSession, tables: str, since: str = params.PREVIOUS_VERSION_AS_OF) -> DataFrame:
     """What the corrections received from ``since`` on change in the training set."""
-    return compare_training_sets(training_set(spark, tables, received_before=since), training_set(spark, tables))
+    return compare_training_sets(training_set(spark, tables, received_before=since, with_text=False),
+                                 training_set(spark, tables, with_text=False))
 
 
 def source_breakdown(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Daily updates of a stored training set.  All rows are made up."""
+"""Daily updates of a stored training set, and its changes.  All rows are made up."""
 
-from labelwise.plans.training_data import TRAINING_SET_COLUMNS
+from datetime import datetime
+
+from labelwise.plans.training_data import TRAINING_SET_COLUMNS, training_set, training_set_changes
 from labelwise.plans.training_updates import UpdatedTrainingSet
+from labelwise.tables import CORRECTION_SCHEMA, LOG_SCHEMA
 
 LOG = "request_id string, input_text string, predicted_category string, file_key string, line_no int"
 CORRECTIONS = "request_id string, true_category string, batch_key string, line_no int, received_at timestamp"
@@ -24,3 +27,18 @@ def test_repeated_and_empty_days_change_nothing(spark, tmp_root):
     assert stored.update(*second) and stored.read().count() == 9
     assert not stored.update("2024-01-03", lines([20]), corrections([30]), lines(range(8)), corrections(range(8)))
     assert stored.read().count() == 9 and stored.read("2024-01-01").count() == 6
+
+
+def test_comparing_training_sets_carries_no_texts(spark, tmp_root):
+    golden = [(1, "train", "text", "a"), (2, "test", None, "b")]
+    spark.createDataFrame(golden, "example_id long, split string, text string, category string").write.parquet(f"{tmp_root}/golden_examples.parquet")
+    # Every seventh text is blank, so its line is left out.
+    log = [(f"r{i}", None, "m", "1", "text" if i % 7 else " ", "a", "2024-01-01", "f", i) for i in range(40)]
+    spark.createDataFrame(log, LOG_SCHEMA).write.parquet(f"{tmp_root}/inference_log.parquet")
+    corrections = [("batch", i, datetime(2024, 1 + i % 12, 1), f"r{i}", "text", "ab"[i % 2], None, "1") for i in range(40)]
+    spark.createDataFrame(corrections, CORRECTION_SCHEMA).write.parquet(f"{tmp_root}/correction_batches.parquet")
+    whole, without = training_set(spark, tmp_root), training_set(spark, tmp_root, with_text=False)
+    assert sorted(whole.drop("text").collect()) == sorted(without.collect()) and whole.count() == 36
+    changes = training_set_changes(spark, tmp_root)
+    stored = [line for line in changes._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LogicalRDD" in line]
+    assert changes.count() > 0 and any("row_id#" in line for line in stored) and not any("text#" in line for line in stored)
