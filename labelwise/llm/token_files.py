@@ -73,7 +73,7 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
 
         for batch in batches:
             texts = [(x or "").encode() for x in batch.column(1).to_pylist()]
-            for doc_id, code in zip(batch.column(0).to_pylist(), encode_texts(texts, spaced_words, source)):
+            for doc_id, code in zip(batch.column(0).to_pylist(), encode_texts(texts, spaced_words, source, joinable=_WORD_START.match)):
                 ids.append(doc_id)
                 parts.append(code + end)
                 size += len(parts[-1]) // 4

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelwise.llm import frame_of_reference, token_files, word_bpe
-from labelwise.llm.word_table import load_tokenizer, tokenizer_path
+from labelwise.llm.word_table import WordTable, load_tokenizer, tokenizer_path
 from labelwise.session import fresh_dir
 
 #: Made-up texts with unusual white space, case and characters.
@@ -44,6 +44,17 @@ def test_token_files_give_back_every_document_in_order(spark, docs):
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.collect()), key=lambda i: (i is not None, i))
 
 
+def test_new_words_are_encoded_together_with_the_same_ids(monkeypatch):
+    path = tokenizer_path(token_files.BYTE_TOKENIZER)
+    texts = [token_files.spaced_words((t or "").encode()) for t in [*TEXTS, *(f"made {n} up{n}, w\u00f6rd{n}\n" for n in range(200))]]
+    alone, together = WordTable(path), WordTable(path)
+    alone.add(texts)
+    calls, each = [], WordTable._each
+    monkeypatch.setattr(WordTable, "_each", lambda table, words: calls.extend(words) or each(table, words))
+    together.add(texts, token_files._WORD_START.match)
+    assert together == alone and len(calls) < 20 < 600 < len(alone)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert word_bpe.encode(none).count() == 0
