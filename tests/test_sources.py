@@ -74,6 +74,15 @@ def test_prediction_log_round_trip(spark, tmp_root):
     assert scan_prediction_log(spark, f"{tmp_root}/absent").count() == 0
 
 
+def test_compacted_log_takes_a_fraction_of_the_disk(spark, tmp_root):
+    """Made-up log lines."""
+    rows = [(f"r{i}", None, "m", "1", f"text {i}", None, "2024-01-01", "f", i) for i in range(2000)]
+    append_prediction_log(spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), f"{tmp_root}/log")
+    assert compact_prediction_log(spark, f"{tmp_root}/log", f"{tmp_root}/compact").count() == 2000
+    before, after = (sum(f.stat().st_size for f in pathlib.Path(tmp_root, name).rglob("part-*")) for name in ("log", "compact"))
+    assert 3 * after < before
+
+
 def test_compaction_keeps_each_log_line_once(spark, tmp_root):
     """Made-up log lines: awkward texts, a line delivered twice, and equal texts on different lines."""
     texts = ["a\nb", "", "  ", None, "same", "same", "é\u2028x", "tail "]
