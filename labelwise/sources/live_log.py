@@ -3,7 +3,7 @@
 Layout under a log's root::
 
     incoming/log_date=.../**/*.json     files as the scoring service flushes them
-    merged/<attempt>/log_date=.../*.json
+    merged/<attempt>/log_date=.../*.json.gz
     replaced/<attempt>/*.parquet        the files that an attempt replaces
     _commits/*.json                     one commit per finished compaction
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from labelwise.session import path_exists
 from labelwise.sources.commits import CommitLog
-from labelwise.sources.logs import COMPACT_FILE_BYTES, JSON_WRITE_OPTIONS
+from labelwise.sources.logs import COMPACT_FILE_BYTES, COMPRESSED_WRITE_OPTIONS, line_bytes
 from labelwise.tables import LOG_SCHEMA
 
 _FILES = "path string, length long, log_date string"
@@ -80,7 +80,7 @@ def compact_live_log(spark: SparkSession, root: str, file_bytes: int = COMPACT_F
     log, attempt = CommitLog(spark, root), uuid.uuid4().hex
     seen = log.last()
     files = live_files(spark, root)
-    need = F.greatest(F.ceil(F.sum("length") / file_bytes), F.lit(1))
+    need = F.greatest(F.ceil(F.sum(line_bytes()) / file_bytes), F.lit(1))
     days = files.groupBy("log_date").agg(F.count(F.lit(1)).alias("held"), need.alias("parts")).where("held > parts")
     chosen = f"{root}/replaced/{attempt}"
     files.join(days, "log_date").select("path", "log_date", "parts").write.parquet(chosen)
@@ -92,7 +92,7 @@ def compact_live_log(spark: SparkSession, root: str, file_bytes: int = COMPACT_F
     parts = lines.join(F.broadcast(replaced.select("log_date", "parts").distinct()), "log_date").withColumn(
         "part", F.pmod(F.xxhash64("file_key", "line_no"), F.col("parts")))
     (parts.repartition("log_date", "part").dropDuplicates(["log_date", "part", "file_key", "line_no"])
-     .select(*lines.columns).write.options(**JSON_WRITE_OPTIONS).partitionBy("log_date").json(f"{root}/merged/{attempt}"))
+     .select(*lines.columns).write.options(**COMPRESSED_WRITE_OPTIONS).partitionBy("log_date").json(f"{root}/merged/{attempt}"))
     return log.append(lambda: {"attempt": attempt} if log.last() == seen else None) is not None
 
 

@@ -46,3 +46,13 @@ def test_an_unfinished_compaction_does_not_count(spark, tmp_root):
         shutil.copytree(done, done.with_name("crashed"))
     append_prediction_log(lines(spark, "d"), f"{tmp_root}/incoming")
     assert keys_in(live_log.read_live_log(spark, tmp_root)) == list("abcd")
+
+
+def test_merged_files_are_compressed_and_stay_as_they_are(spark, tmp_root):
+    for part in range(3):
+        append_prediction_log(lines(spark, range(part * 1000, part * 1000 + 1000)).coalesce(1), f"{tmp_root}/incoming")
+    size = lambda folder: sum(f.stat().st_size for f in pathlib.Path(tmp_root, folder).rglob("part-*"))
+    most = size("incoming") // 2 + 1
+    assert live_log.compact_live_log(spark, tmp_root, file_bytes=most)
+    assert 3 * size("merged") < size("incoming") and live_log.read_live_log(spark, tmp_root).count() == 3000
+    assert not live_log.compact_live_log(spark, tmp_root, file_bytes=most)
